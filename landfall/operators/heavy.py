@@ -25,6 +25,14 @@ def _trim(counts: pd.Series, k: int) -> pd.Series:
     return counts[counts > 0]
 
 
+def _frame(group: str, item: str, g, counts: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame({
+        group: pd.Series([g] * len(counts), dtype=object),
+        item: pd.Series(list(counts.index), dtype=object),
+        "c": pd.Series([int(c) for c in counts.values], dtype="int64"),
+    })
+
+
 def heavy_hitters(df: DataFrame, group: str, item: str, share: float, k: int | None = None) -> DataFrame:
     """``group, item, count, total`` for items with ``count >= share * total``.
 
@@ -42,12 +50,12 @@ def heavy_hitters(df: DataFrame, group: str, item: str, share: float, k: int | N
                 cur = summaries.get(g)
                 summaries[g] = _trim(vc if cur is None else cur.add(vc, fill_value=0), k)
         for g, counts in summaries.items():
-            yield pd.DataFrame({group: [g] * len(counts), item: list(counts.index), "c": [int(c) for c in counts.values]})
+            if len(counts):
+                yield _frame(group, item, g, counts)
 
     def merge(pdf: pd.DataFrame) -> pd.DataFrame:
         counts = _trim(pdf.groupby(item, dropna=False)["c"].sum(), k)
-        g = pdf[group].iloc[0]
-        return pd.DataFrame({group: [g] * len(counts), item: list(counts.index), "c": [int(c) for c in counts.values]})
+        return _frame(group, item, pdf[group].iloc[0], counts)
 
     partial = df.select(group, item).mapInPandas(summarize, schema)
     candidates = partial.groupBy(group).applyInPandas(merge, schema).select(group, item)
