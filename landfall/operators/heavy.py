@@ -41,6 +41,7 @@ def heavy_hitters(df: DataFrame, group: str, item: str, share: float, k: int | N
     """
     k = k or int(math.ceil(2.0 / share))
     schema = f"{group} string, {item} string, c long"
+    trim, frame = _trim, _frame
 
     def summarize(batches):
         summaries: dict = {}
@@ -48,14 +49,14 @@ def heavy_hitters(df: DataFrame, group: str, item: str, share: float, k: int | N
             for g, sub in pdf.groupby(group, dropna=False, sort=False):
                 vc = sub[item].value_counts(dropna=False)
                 cur = summaries.get(g)
-                summaries[g] = _trim(vc if cur is None else cur.add(vc, fill_value=0), k)
+                summaries[g] = trim(vc if cur is None else cur.add(vc, fill_value=0), k)
         for g, counts in summaries.items():
             if len(counts):
-                yield _frame(group, item, g, counts)
+                yield frame(group, item, g, counts)
 
     def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        counts = _trim(pdf.groupby(item, dropna=False)["c"].sum(), k)
-        return _frame(group, item, pdf[group].iloc[0], counts)
+        counts = trim(pdf.groupby(item, dropna=False)["c"].sum(), k)
+        return frame(group, item, pdf[group].iloc[0], counts)
 
     partial = df.select(group, item).mapInPandas(summarize, schema)
     candidates = partial.groupBy(group).applyInPandas(merge, schema).select(group, item)

@@ -326,7 +326,7 @@ def replay_upsert(spark: SparkSession, spec: SourceSpec, root: str, inventory: D
         mine = mine.where(F.col("run_seq") <= upto_seq)
     bounds = mine.agg(F.min("interval_start").alias("s"), F.max("interval_end").alias("e")).first()
     keys = [spec.field_for(k).name for k in spec.keys]
-    cols = [f.name for f in spec.fields]
+    cols = list(target_info(spec).columns)
     if bounds["s"] is None:
         empty = mine.select("run_id", "interval_start").withColumn("status", F.lit("no_files"))
         return target, empty, None

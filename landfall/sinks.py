@@ -78,8 +78,17 @@ class TableInfo:
 
 
 def table_info(spec: SourceSpec, table: TableSpec) -> TableInfo:
-    cols = [f.name for f in spec.fields]
-    types = [spark_type(f.type) for f in spec.fields]
+    """Columns of a declared table.
+
+    Load and derived tables follow ``schema_fields`` order; a keyed upsert
+    target follows the file's ``column_order``, the order its rows arrive in.
+    """
+    fields = list(spec.fields)
+    if spec.mode == "upsert" and table.name == spec.dst_table:
+        order = {k: i for i, k in enumerate(spec.column_order)}
+        fields.sort(key=lambda f: order.get(f.key, len(order)))
+    cols = [f.name for f in fields]
+    types = [spark_type(f.type) for f in fields]
     if table.type == "load":
         cols.append(INGESTION_TS)
         types.append("timestamp")
@@ -89,6 +98,29 @@ def table_info(spec: SourceSpec, table: TableSpec) -> TableInfo:
     return TableInfo(table.dataset, table.name, table.type, tuple(cols), tuple(types), table.partition_column)
 
 
+class Files:
+    """Existence checks and listings on any Hadoop-compatible file system."""
+
+    def __init__(self, spark: SparkSession):
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def fs(self, path: str):
+        p = self._Path(path)
+        return p, p.getFileSystem(self._conf)
+
+    def exists(self, path: str) -> bool:
+        p, fs = self.fs(path)
+        return bool(fs.exists(p))
+
+    def children(self, path: str) -> list[str]:
+        p, fs = self.fs(path)
+        if not fs.exists(p):
+            return []
+        return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
 class Warehouse:
     """Datasets and tables under one root on shared storage.
 
@@ -257,10 +289,10 @@ class Warehouse:
         name = self.qualified(info.dataset, info.name)
         day = t.strftime("%Y-%m-%d")
         bid = batch_id_text(t)
-        cols = ", ".join(quote(c) for c in info.columns)
+        nulls = ", ".join(f"CAST(NULL AS {t}) AS {quote(c)}" for c, t in zip(info.columns, info.types))
         self.spark.sql(
             f"INSERT OVERWRITE TABLE {name} PARTITION ({quote(P_DATE)} = DATE'{day}', {quote(BATCH_ID)} = '{bid}') "
-            f"SELECT {cols} FROM {name} WHERE false"
+            f"SELECT {nulls} WHERE 1 = 0"
         )
 
     def write_days(self, info: TableInfo, rows: DataFrame) -> None:

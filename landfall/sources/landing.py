@@ -22,6 +22,7 @@ with their true field count so that validation can reject them.
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -129,28 +130,14 @@ def object_name_of(file_path: Column, root: str, bucket: str) -> Column:
     return F.when(pos > 0, decoded.substr(pos + F.lit(len(marker)), F.lit(1 << 30)))
 
 
-def scan_csv(
-    spark: SparkSession,
-    root: str,
-    spec: SourceSpec,
-    start: datetime | None = None,
-    end: datetime | None = None,
-) -> DataFrame:
-    """Read a source's landing files under ``root/<bucket>/``.
+def escape_glob(path: str) -> str:
+    """Escape Hadoop glob characters so a path is read literally."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
 
-    Returns ``object_name, file_time, row_no, fields, field_count``. Only the
-    folder that holds the prefix is listed, and the selection rule and the
-    interval bounds are applied to the scan's ``_metadata`` so that files
-    outside them are never opened. ``row_no`` is the 1-based line number
-    after the header (a quoted line break does not start a line).
-    """
-    n = max(len(spec.column_order), 1)
-    prefix = spec.prefix or ""
-    folder = prefix.rsplit("/", 1)[0] if "/" in prefix else ""
-    base = f"{root.rstrip('/')}/{spec.bucket}"
-    location = f"{base}/{folder}" if folder else base
-    raw = _reader(spark, n).csv(location)
-    name = object_name_of(F.col("_metadata.file_path"), root, spec.bucket)
+
+def _finish(raw: DataFrame, root: str, bucket: str, n: int, prefix: str | None, csv_only: bool,
+            start=None, end=None) -> DataFrame:
+    name = object_name_of(F.col("_metadata.file_path"), root, bucket)
     df = raw.select(
         *[F.col(f"_c{i}") for i in range(1, n + 1)],
         F.col(CORRUPT),
@@ -158,7 +145,8 @@ def scan_csv(
         F.col("_metadata.file_modification_time").alias("file_time"),
         F.monotonically_increasing_id().alias("_line_seq"),
     )
-    df = df.where(selects(F.col("object_name"), F.lit(prefix), F.lit(spec.csv_only)))
+    if prefix is not None:
+        df = df.where(selects(F.col("object_name"), F.lit(prefix), F.lit(csv_only)))
     if start is not None and end is not None:
         df = df.where(in_interval(F.col("file_time"), start, end))
     unquoted = F.regexp_replace(F.col(CORRUPT), QUOTED_VALUE, "")
@@ -171,3 +159,42 @@ def scan_csv(
         F.array(*[F.col(f"_c{i}") for i in range(1, n + 1)]).alias("fields"),
         F.when(F.col(CORRUPT).isNull(), F.lit(n)).otherwise(counted).cast("int").alias("field_count"),
     )
+
+
+def scan_csv(
+    spark: SparkSession,
+    root: str,
+    spec: SourceSpec,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
+    """Read a source's landing files under ``root/<bucket>/``.
+
+    Returns ``object_name, file_time, row_no, fields, field_count``. Only the
+    folder that holds the prefix is listed, and the selection rule and the
+    interval bounds are applied to the scan's ``_metadata`` so that files
+    outside them are never opened. ``row_no`` is the 1-based line number
+    after the header (a quoted line break does not start a line); files are
+    read whole (multi-line CSV is not split), so each file's lines keep their
+    order within one task.
+    """
+    n = max(len(spec.column_order), 1)
+    prefix = spec.prefix or ""
+    folder = prefix.rsplit("/", 1)[0] if "/" in prefix else ""
+    base = f"{root.rstrip('/')}/{spec.bucket}"
+    location = f"{base}/{folder}" if folder else base
+    raw = _reader(spark, n).csv(location)
+    return _finish(raw, root, spec.bucket, n, prefix, spec.csv_only, start, end)
+
+
+def read_objects(spark: SparkSession, root: str, bucket: str, names: list[str], n_cols: int) -> DataFrame:
+    """Read exactly the named objects of one bucket (no folder listing).
+
+    Used when an arrival feed says which files to read; ``names`` is bounded
+    by the feed's batch size.
+    """
+    if not names:
+        return None
+    paths = [escape_glob(f"{root.rstrip('/')}/{bucket}/{n}") for n in names]
+    raw = _reader(spark, n_cols).option("recursiveFileLookup", "false").csv(paths)
+    return _finish(raw, root, bucket, n_cols, None, False)
