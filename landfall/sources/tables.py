@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-EMPTY_TEXT_ARRAY = F.array().cast("array<string>")
+
+
+def empty_text_array():
+    return F.array().cast("array<string>")
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -29,7 +32,7 @@ def runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def positional(rows: DataFrame, named: list[str]) -> DataFrame:
     """``object_id, row_no, fields, field_count``: the named fields, then the extra ones."""
-    fields = F.concat(F.array(*[F.col(c) for c in named]), F.coalesce(F.col("extra"), EMPTY_TEXT_ARRAY))
+    fields = F.concat(F.array(*[F.col(c) for c in named]), F.coalesce(F.col("extra"), empty_text_array()))
     return rows.select("object_id", "row_no", fields.alias("fields")).withColumn(
         "field_count", F.size("fields").cast("int")
     )
