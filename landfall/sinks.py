@@ -281,6 +281,9 @@ class Warehouse:
             F.to_date(F.col(INGESTION_TS)).alias(P_DATE),
             batch_id(F.col(INGESTION_TS)).alias(BATCH_ID),
         )
+        # One writer per batch partition keeps one file per batch; AQE still
+        # splits a batch whose rows would overload one task.
+        out = out.hint("rebalance", P_DATE, BATCH_ID)
         out.write.insertInto(f"{self.prefix}{info.dataset}.{info.name}", overwrite=True)
 
     def clear_batch(self, info: TableInfo, ts) -> None:
@@ -299,6 +302,7 @@ class Warehouse:
         """Replace the ``p_date`` partitions present in ``rows`` (day of the partition field)."""
         self._dynamic()
         out = rows.select(*info.columns, F.to_date(F.col(info.partition_column)).alias(P_DATE))
+        out = out.hint("rebalance", P_DATE)
         out.write.insertInto(f"{self.prefix}{info.dataset}.{info.name}", overwrite=True)
 
     # ------------------------------------------------------------ whole-table versions

@@ -124,6 +124,12 @@ class EpochState:
         return self.before(1 << 62)
 
 
+def write_staging(staged: DataFrame, path: str) -> None:
+    """Stage one micro-batch's lines under ``day=/epoch=``; a replayed epoch overwrites its own folders."""
+    (staged.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day", "epoch").parquet(path))
+
+
 def _run(query_df: DataFrame, fn, checkpoint: str, name: str) -> None:
     q = (query_df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
          .queryName(name).trigger(availableNow=True).start())
@@ -160,14 +166,16 @@ def stream_append(spark: SparkSession, spec: SourceSpec, root: str, feed_dir: st
         if lines is None:
             return
         staged = lines.withColumn(INGESTION_TS, interval_start(F.col("updated_at"), spec.step_us, anchor_us))
-        staged = staged.select(batch_id(F.col(INGESTION_TS)).alias("batch_id"), F.lit(epoch).alias("epoch"),
-                               INGESTION_TS, "fields", "field_count", "valid")
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "batch_id", "epoch").parquet(staging)
-        touched = [r["batch_id"] for r in staged.select("batch_id").distinct().collect()]
+        staged = staged.select(F.to_date(INGESTION_TS).alias("day"), F.lit(epoch).alias("epoch"),
+                               batch_id(F.col(INGESTION_TS)).alias("batch_id"), INGESTION_TS, "fields",
+                               "field_count", "valid")
+        write_staging(staged, staging)
+        touched = staged.select("day", "batch_id").distinct().collect()
         if not touched:
             return
-        all_lines = spark.read.parquet(staging).where(F.col("batch_id").isin(touched))
+        days = sorted({r["day"] for r in touched})
+        all_lines = (spark.read.parquet(staging).where(F.col("day").isin(days))
+                     .where(F.col("batch_id").isin([r["batch_id"] for r in touched])))
         status = all_lines.groupBy(INGESTION_TS).agg(F.count_if(~F.col("valid")).alias("invalid_rows"))
         bad = status.where("invalid_rows > 0")
         good = status.where("invalid_rows = 0").select(INGESTION_TS)
@@ -233,10 +241,10 @@ def stream_upsert(spark: SparkSession, spec: SourceSpec, root: str, feed_dir: st
             winners.commit(epoch, winners.before(epoch))
             return
         staged = lines.withColumn(INGESTION_TS, interval_start(F.col("updated_at"), spec.step_us, anchor_us))
-        staged = staged.select(batch_id(F.col(INGESTION_TS)).alias("batch_id"), F.lit(epoch).alias("epoch"),
-                               INGESTION_TS, "fields", "field_count", "valid", *typed(spec))
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "batch_id", "epoch").parquet(staging)
+        staged = staged.select(F.to_date(INGESTION_TS).alias("day"), F.lit(epoch).alias("epoch"),
+                               batch_id(F.col(INGESTION_TS)).alias("batch_id"), INGESTION_TS, "fields",
+                               "field_count", "valid", *typed(spec))
+        write_staging(staged, staging)
         touched = [r["batch_id"] for r in staged.select("batch_id").distinct().collect()]
         all_staged = spark.read.parquet(staging)
         status = all_staged.groupBy(INGESTION_TS).agg(F.count_if(~F.col("valid")).alias("_bad"))
