@@ -131,12 +131,17 @@ def ingest_append(spark: SparkSession, spec: SourceSpec, root: str, inventory: D
 
 
 def dedup_batch(df: DataFrame, spec: SourceSpec) -> DataFrame:
-    """Newest row per key within one batch; ties to the greater remaining columns, in schema order."""
+    """Newest row per key within one batch; ties to the greater remaining columns, in file order."""
+    keys, payload = upsert_order(spec)
+    return latest_per_key(df, keys, payload, payload).select(*keys, *payload)
+
+
+def upsert_order(spec: SourceSpec) -> tuple[list[str], list[str]]:
+    """Keys, and the ordering within a batch: ``order_by``, then the other columns in file order."""
     keys = [spec.field_for(k).name for k in spec.keys]
     order = spec.field_for(spec.order_by).name
-    rest = [f.name for f in spec.fields if f.name not in keys and f.name != order]
-    payload = [order] + rest
-    return latest_per_key(df, keys, payload, payload).select(*keys, *payload)
+    rest = [c for c in target_info(spec).columns if c not in keys and c != order]
+    return keys, [order] + rest
 
 
 def ingest_upsert(spark: SparkSession, spec: SourceSpec, root: str, inventory: DataFrame, warehouse: Warehouse,
@@ -303,10 +308,7 @@ def interval_batches(spark: SparkSession, spec: SourceSpec, root: str, inventory
     summary = interval_summary(lines, files)
     good = summary.where("invalid_rows = 0").select(F.col("interval_start").alias(INGESTION_TS))
     typed_lines = lines.join(F.broadcast(good), INGESTION_TS, "left_semi").select(*typed(spec), INGESTION_TS)
-    keys = [spec.field_for(k).name for k in spec.keys]
-    order = spec.field_for(spec.order_by).name
-    rest = [f.name for f in spec.fields if f.name not in keys and f.name != order]
-    payload = [order] + rest
+    keys, payload = upsert_order(spec)
     kept = latest_per_key(typed_lines, [INGESTION_TS, *keys], payload, payload)
     return kept, summary
 
