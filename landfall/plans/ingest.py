@@ -140,10 +140,16 @@ def upsert_order(spec: SourceSpec) -> tuple[list[str], list[str]]:
     """Keys, and the ordering within a batch: ``order_by``, then the other columns in file order."""
     keys = [spec.field_for(k).name for k in spec.keys]
     order = spec.field_for(spec.order_by).name
-    rest = [c for c in target_info(spec).columns if c not in keys and c != order]
+    rest = [c for c in file_order(spec) if c not in keys and c != order]
     return keys, [order] + rest
 
 
+def file_order(spec: SourceSpec) -> list[str]:
+    """Schema column names in the order the file delivers them (fields absent from the file last)."""
+    bound = [spec.field_for(k).name for k in spec.column_order if spec.field_for(k) is not None]
+    return bound + [f.name for f in spec.fields if f.name not in bound]
+
+
 def ingest_upsert(spark: SparkSession, spec: SourceSpec, root: str, inventory: DataFrame, warehouse: Warehouse,
                   start, end) -> BatchOutcome:
     """Load one interval, keep the newest row per key and merge it into the target."""

@@ -22,6 +22,7 @@ from landfall.plans.ingest import (
     BatchRejected,
     backfill_append,
     change_summary,
+    file_order,
     ingest_append,
     ingest_sources,
     ingest_upsert,
@@ -113,7 +114,7 @@ def ingest_upsert_interval(spark: SparkSession, tables_dir: str, landing_root: s
     spec.require_valid("upsert")
     seed_target(wh, spec, initial)
     ingest_upsert(spark, spec, landing_root, inv, wh, start, end)
-    return wh.read(target_info(spec))
+    return wh.read(target_info(spec)).select(*file_order(spec))
 
 
 def ingest_all_sources(spark: SparkSession, tables_dir: str, landing_root: str, start=SPAN_START,
@@ -200,7 +201,7 @@ def replay_upsert_runs(spark: SparkSession, tables_dir: str, landing_root: str,
     info = target_info(spec)
     wh.ensure_table(info)
     wh.replace(info, result)
-    return wh.read(info)
+    return wh.read(info).select(*file_order(spec))
 
 
 def comments_as_of_run(spark: SparkSession, tables_dir: str, landing_root: str, run_id: int | None = None,
@@ -215,8 +216,8 @@ def comments_as_of_run(spark: SparkSession, tables_dir: str, landing_root: str,
         pick = ordered.where(F.col("run_id") == run_id).select("run_seq").first()
     if pick is None:
         raise ValueError(f"unknown run {run_id} for source {source_key}")
-    _, _, (result, _, _) = _upsert_replay(spark, tables_dir, landing_root, source_key, initial, pick["run_seq"])
-    return result
+    spec, _, (result, _, _) = _upsert_replay(spark, tables_dir, landing_root, source_key, initial, pick["run_seq"])
+    return result.select(*file_order(spec))
 
 
 def upsert_change_summary(spark: SparkSession, tables_dir: str, landing_root: str, source_key: str = "sg_comments",

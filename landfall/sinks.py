@@ -78,17 +78,9 @@ class TableInfo:
 
 
 def table_info(spec: SourceSpec, table: TableSpec) -> TableInfo:
-    """Columns of a declared table.
-
-    Load and derived tables follow ``schema_fields`` order; a keyed upsert
-    target follows the file's ``column_order``, the order its rows arrive in.
-    """
-    fields = list(spec.fields)
-    if spec.mode == "upsert" and table.name == spec.dst_table:
-        order = {k: i for i, k in enumerate(spec.column_order)}
-        fields.sort(key=lambda f: order.get(f.key, len(order)))
-    cols = [f.name for f in fields]
-    types = [spark_type(f.type) for f in fields]
+    """Columns of a declared table: the schema fields in ``schema_fields`` order (plus ``ingestion_ts`` for load)."""
+    cols = [f.name for f in spec.fields]
+    types = [spark_type(f.type) for f in spec.fields]
     if table.type == "load":
         cols.append(INGESTION_TS)
         types.append("timestamp")

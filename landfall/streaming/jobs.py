@@ -43,6 +43,7 @@ from pyspark.sql import types as T
 from landfall.config import INGESTION_TS, SourceSpec, read_specs, spec_frame
 from landfall.functions.timestamps import batch_id, interval_start
 from landfall.operators.latest import latest_per_key, merge_by_key
+from landfall.plans.ingest import file_order
 from landfall.operators.records import bound, source_records, sources_with_mode, typed
 from landfall.session import configure, new_workspace
 from landfall.sinks import Files, Warehouse, empty_frame, table_info
@@ -218,7 +219,7 @@ def stream_upsert(spark: SparkSession, spec: SourceSpec, root: str, feed_dir: st
     warehouse.ensure_table(info)
     keys = [spec.field_for(k).name for k in spec.keys]
     order = spec.field_for(spec.order_by).name
-    rest = [c for c in info.columns if c not in keys and c != order]
+    rest = [c for c in file_order(spec) if c not in keys and c != order]
     base_path = f"{work}/base"
     files = Files(spark)
     if not files.exists(f"{base_path}/_SUCCESS"):
@@ -271,7 +272,7 @@ def stream_upsert_comments(spark: SparkSession, tables_dir: str, landing_root: s
     wh = Warehouse(spark, f"{work}/warehouse", catalog_prefix=_prefix(work))
     stream_upsert(spark, spec, landing_root, feed_dir, wh, work, initial)
     info = table_info(spec, spec.target)
-    return wh.read(info)
+    return wh.read(info).select(*file_order(spec))
 
 
 # ------------------------------------------------------------------ running aggregates
