@@ -535,11 +535,16 @@ def _append_records(spark, tables_dir):
     specs = _specs(spark, tables_dir)
     recs = _source_records(spark, tables_dir, specs, mode="append").where("valid")
     return recs.select(
-        "source_key", "object_id", "updated_at", bound("id").alias("id"), bound("user_id").alias("user_id"),
+        "source_key", "object_id", "updated_at", bound("id").alias("id"), user_field().alias("user_id"),
         bound("message").alias("message"), F.col("event_ts").alias("ts"),
     )
 
 
+def user_field():
+    """The sender: the column bound to user_id, or the second field when a layout names it otherwise."""
+    return F.when(position_of("column_names", "user_id") > 0, bound("user_id")).otherwise(F.element_at("fields", 2))
+
+
 def sliding_hour_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages and users per append source over 1-hour windows sliding by 5 minutes."""
     r = _append_records(spark, tables_dir)

@@ -173,3 +173,107 @@ SELECT object_id, object_name, dates[1] AS path_date, arrival_date,
        CAST(datediff('day', dates[1], arrival_date) AS INTEGER) AS days
 FROM d WHERE len(dates) > 0 AND dates[1] <> arrival_date
 """
+
+# ---------------------------------------------------------------- per-source reports
+# SOURCES states the selection rule and each source's validity rule from its
+# document: positions of REQUIRED and TIMESTAMP fields come from
+# schema_fields entries of the column_order keys.
+
+SOURCES = r"""
+src AS (
+  SELECT source_key,
+         json_extract_string(config_json, '$.extract.config.bucket') AS bucket,
+         json_extract_string(config_json, '$.extract.config.prefix') AS prefix,
+         coalesce(json_extract_string(config_json, '$.extract.config.file_format'), '') AS fmt,
+         json_extract_string(config_json, '$.extract.module_name') AS module,
+         coalesce(CAST(regexp_extract(json_extract_string(config_json, '$.dag.schedule'), '^\*/([0-9]+)', 1) AS BIGINT), 5) AS step_min,
+         CAST(json_extract(config_json, '$.extract.config.column_order') AS VARCHAR[]) AS co,
+         config_json
+  FROM source_configs WHERE json_valid(config_json)
+),
+slots AS (
+  SELECT source_key, pos, key,
+         json_extract_string(config_json, '$.schema_fields."' || key || '".mode') = 'REQUIRED' AS req,
+         json_extract_string(config_json, '$.schema_fields."' || key || '".type') = 'TIMESTAMP' AS is_ts,
+         coalesce(json_extract_string(config_json, '$.schema_fields."' || key || '".name'), key) AS name
+  FROM (SELECT source_key, config_json, unnest(co) AS key, unnest(range(1, len(co) + 1)) AS pos FROM src)
+),
+sel AS (
+  SELECT s.source_key, s.module, s.fmt, s.step_min, o.object_id, o.bucket, o.object_name, o.updated_at, o.header,
+         to_timestamp((epoch_us(o.updated_at) // (s.step_min * 60000000)) * s.step_min * 60) AS interval_start
+  FROM landing_objects o JOIN src s ON o.bucket = s.bucket
+  WHERE starts_with(o.object_name, s.prefix) AND (s.fmt <> 'csv' OR suffix(o.object_name, '.csv'))
+    AND NOT regexp_matches(regexp_extract(o.object_name, '[^/]*$'), '^[._]')
+),
+recs AS (
+  SELECT object_id, row_no, [id, user_id, message, "timestamp"] || coalesce(extra, []) AS f FROM chat_rows
+  UNION ALL
+  SELECT object_id, row_no, [id, user_id, comment, created_at] || coalesce(extra, []) AS f FROM comment_rows
+),
+judged AS (
+  SELECT s.source_key, s.module, s.object_id, s.updated_at, s.interval_start, r.row_no, r.f,
+         len(r.f) = (SELECT len(co) FROM src WHERE src.source_key = s.source_key)
+         AND NOT EXISTS (SELECT 1 FROM slots x WHERE x.source_key = s.source_key AND
+                         ((x.req AND r.f[x.pos] IS NULL)
+                          OR (x.is_ts AND r.f[x.pos] IS NOT NULL AND """ + instant("r.f[x.pos]") + r""" IS NULL))) AS valid,
+         (SELECT """ + instant("r.f[min(x.pos)]") + r""" FROM slots x WHERE x.source_key = s.source_key AND x.is_ts) AS event_ts
+  FROM sel s JOIN recs r USING (object_id)
+)
+"""
+
+MATCHED_FILES = f"WITH {SOURCES} SELECT source_key, object_id, fmt <> 'csv' AS warned FROM sel"
+
+ARRIVAL_INTERVALS = f"""WITH {SOURCES}
+SELECT source_key, object_id, interval_start, strftime(interval_start AT TIME ZONE 'UTC', '%Y%m%dT%H%M%S') AS batch_id FROM sel"""
+
+EMPTY_FILES = f"""WITH {SOURCES}
+SELECT source_key, object_id, object_name, CASE WHEN header IS NULL THEN 'zero_byte' ELSE 'header_only' END AS kind
+FROM sel WHERE object_id NOT IN (SELECT object_id FROM recs)"""
+
+INTERVAL_VOLUME = f"""WITH {SOURCES},
+n AS (SELECT object_id, count(*) AS c FROM recs GROUP BY object_id)
+SELECT source_key, interval_start, count(*) AS files, coalesce(sum(n.c), 0) AS rows,
+       count(*) FILTER (WHERE n.c IS NULL) AS empty_files
+FROM sel LEFT JOIN n USING (object_id) GROUP BY source_key, interval_start"""
+
+FILE_VALIDITY = f"""WITH {SOURCES},
+agg AS (SELECT source_key, object_id, count(*) AS lines, count(*) FILTER (WHERE valid) AS valid_lines,
+               count(*) FILTER (WHERE NOT valid) AS invalid_lines,
+               CAST(min(row_no) FILTER (WHERE NOT valid) AS INTEGER) AS first_invalid_row_no
+        FROM judged GROUP BY source_key, object_id)
+SELECT s.source_key, s.object_id, coalesce(lines, 0) AS lines, coalesce(valid_lines, 0) AS valid_lines,
+       coalesce(invalid_lines, 0) AS invalid_lines, first_invalid_row_no
+FROM sel s LEFT JOIN agg a USING (source_key, object_id)"""
+
+FRESHNESS = f"""WITH {SOURCES},
+f AS (SELECT source_key, count(*) AS files, max(updated_at) AS last_arrival FROM sel GROUP BY source_key),
+e AS (SELECT source_key, max(event_ts) AS last_event FROM judged WHERE valid GROUP BY source_key)
+SELECT src.source_key, coalesce(f.files, 0) AS files, f.last_arrival, e.last_event
+FROM src LEFT JOIN f USING (source_key) LEFT JOIN e USING (source_key)"""
+
+EVENT_ARRIVAL_DAYS = f"""WITH {SOURCES},
+v AS (SELECT source_key, f[1] AS id, event_ts, CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS event_day,
+             CAST(updated_at AT TIME ZONE 'UTC' AS DATE) AS arrival_day
+      FROM judged WHERE valid AND module = 'extract.extract_gcs')
+SELECT source_key, event_day, arrival_day, CAST(datediff('day', event_day, arrival_day) AS INTEGER) AS days_late,
+       count(*) AS records, count(DISTINCT (id, event_ts)) AS messages
+FROM v GROUP BY source_key, event_day, arrival_day"""
+
+SLIDING_HOUR_COUNTS = f"""WITH {SOURCES},
+v AS (SELECT source_key, f[1] AS id, f[2] AS user_id, event_ts,
+             (epoch_us(event_ts) // 300000000) * 300 AS b
+      FROM judged WHERE valid AND module = 'extract.extract_gcs'),
+w AS (SELECT *, to_timestamp(b - 300 * k) AS window_start FROM v, range(12) t(k))
+SELECT source_key, window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS records,
+       count(DISTINCT (id, event_ts)) AS messages, count(DISTINCT user_id) AS users
+FROM w GROUP BY source_key, window_start"""
+
+ARRIVAL_LAG_PERCENTILES = f"""WITH {SOURCES},
+l AS (SELECT source_key, (epoch_us(updated_at) - epoch_us(event_ts)) / 1000000.0 AS lag FROM judged WHERE valid),
+r AS (SELECT source_key, lag, row_number() OVER (PARTITION BY source_key ORDER BY lag) AS rn,
+             count(*) OVER (PARTITION BY source_key) AS n FROM l)
+SELECT source_key, max(n) AS rows,
+       min(lag) FILTER (WHERE rn = greatest(1, CAST(ceil(0.5 * n) AS BIGINT))) AS p50_s,
+       min(lag) FILTER (WHERE rn = greatest(1, CAST(ceil(0.9 * n) AS BIGINT))) AS p90_s,
+       min(lag) FILTER (WHERE rn = greatest(1, CAST(ceil(0.99 * n) AS BIGINT))) AS p99_s
+FROM r GROUP BY source_key"""

@@ -22,6 +22,15 @@ CASES = [
     ("rerun_audit", sql.RERUN_AUDIT),
     ("comment_version_history", sql.COMMENT_VERSIONS),
     ("path_date_mismatch_report", sql.PATH_DATE_MISMATCH),
+    ("match_files_by_format", sql.MATCHED_FILES),
+    ("assign_arrival_interval", sql.ARRIVAL_INTERVALS),
+    ("empty_file_report", sql.EMPTY_FILES),
+    ("interval_volume_by_source", sql.INTERVAL_VOLUME),
+    ("file_validity_summary", sql.FILE_VALIDITY),
+    ("freshness_by_source", sql.FRESHNESS),
+    ("event_arrival_day_matrix", sql.EVENT_ARRIVAL_DAYS),
+    ("sliding_hour_message_counts", sql.SLIDING_HOUR_COUNTS),
+    ("arrival_lag_percentiles", sql.ARRIVAL_LAG_PERCENTILES),
 ]
 
 
