@@ -138,6 +138,12 @@ def escape_glob(path: str) -> str:
 def _finish(raw: DataFrame, root: str, bucket: str, n: int, prefix: str | None, csv_only: bool,
             start=None, end=None) -> DataFrame:
     name = object_name_of(F.col("_metadata.file_path"), root, bucket)
+    # Filters on _metadata only, applied to the scan itself, prune whole files
+    # before any is opened; they must come before the line-order projection.
+    if prefix is not None:
+        raw = raw.where(selects(name, F.lit(prefix), F.lit(csv_only)))
+    if start is not None and end is not None:
+        raw = raw.where(in_interval(F.col("_metadata.file_modification_time"), start, end))
     df = raw.select(
         *[F.col(f"_c{i}") for i in range(1, n + 1)],
         F.col(CORRUPT),
@@ -145,10 +151,6 @@ def _finish(raw: DataFrame, root: str, bucket: str, n: int, prefix: str | None,
         F.col("_metadata.file_modification_time").alias("file_time"),
         F.monotonically_increasing_id().alias("_line_seq"),
     )
-    if prefix is not None:
-        df = df.where(selects(F.col("object_name"), F.lit(prefix), F.lit(csv_only)))
-    if start is not None and end is not None:
-        df = df.where(in_interval(F.col("file_time"), start, end))
     unquoted = F.regexp_replace(F.col(CORRUPT), QUOTED_VALUE, "")
     counted = F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1
     w = Window.partitionBy("object_name").orderBy("_line_seq")
