@@ -40,7 +40,7 @@ def csv_extractor(spark: SparkSession, spec: SourceSpec, batch: Batch) -> DataFr
     """The standard extractor: the interval's CSV lines bound by position."""
     from landfall.plans.ingest import scan_lines
 
-    lines = scan_lines(spark, batch.root, spec, batch.inventory, batch.start, batch.end)
+    lines = scan_lines(spark, batch.root, spec, batch.inventory, batch.start, batch.end, objects=False)
     names = spec.column_names
     return lines.select(*[F.element_at("fields", i + 1).alias(n) for i, n in enumerate(names)],
                         F.col("field_count"))

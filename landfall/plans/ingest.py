@@ -52,15 +52,22 @@ class BatchRejected(ValueError):
 # ------------------------------------------------------------------ reading
 
 
-def scan_lines(spark: SparkSession, root: str, spec: SourceSpec, inventory: DataFrame, start=None, end=None) -> DataFrame:
-    """Every data line of the source's files, with its object and judged.
-
-    Columns: ``object_id, object_name, updated_at, row_no, fields,
-    field_count, valid, event_ts`` plus the source's rule columns. Lines are
-    matched to the inventory by object name; files absent from the inventory
-    are not part of any batch.
+def scan_lines(spark: SparkSession, root: str, spec: SourceSpec, inventory: DataFrame, start=None, end=None,
+               objects: bool = True) -> DataFrame:
+    """Every data line of the source's files, judged.
+
+    Columns: ``object_name, file_time, row_no, fields, field_count, valid,
+    event_ts`` plus the source's rule columns. With ``objects`` (the
+    default) lines are numbered and matched to the inventory by object name,
+    adding ``object_id`` and ``updated_at``; files absent from the inventory
+    are then dropped. Loading jobs pass ``objects=False``: they need neither,
+    which saves two shuffles of every line, and take the interval from the
+    file's modification time (the same interval: bounds are whole
+    milliseconds).
     """
-    lines = scan_csv(spark, root, spec, start, end)
+    lines = scan_csv(spark, root, spec, start, end, line_numbers=objects)
+    if not objects:
+        return judge(lines.withColumn("updated_at", F.col("file_time")), spec)
     man = manifest(spark, inventory, spec, start, end).select("object_id", "object_name", "updated_at")
     return judge(lines.join(man, "object_name"), spec)
 
@@ -114,7 +121,7 @@ def ingest_append(spark: SparkSession, spec: SourceSpec, root: str, inventory: D
     files = manifest(spark, inventory, spec, start, end).count()
     if files == 0:
         return BatchOutcome(spec.key, "no_files", 0, 0)
-    staged = scan_lines(spark, root, spec, inventory, start, end).persist()
+    staged = scan_lines(spark, root, spec, inventory, start, end, objects=False).persist()
     try:
         n, bad = _batch_stats(staged)
         if bad:
@@ -159,7 +166,7 @@ def ingest_upsert(spark: SparkSession, spec: SourceSpec, root: str, inventory: D
     files = manifest(spark, inventory, spec, start, end).count()
     if files == 0:
         return BatchOutcome(spec.key, "no_files", 0, 0)
-    staged = scan_lines(spark, root, spec, inventory, start, end).persist()
+    staged = scan_lines(spark, root, spec, inventory, start, end, objects=False).persist()
     try:
         n, bad = _batch_stats(staged)
         if bad:
@@ -183,7 +190,7 @@ def ingest(spark: SparkSession, spec: SourceSpec, root: str, inventory: DataFram
             return ingest_append(spark, spec, root, inventory, warehouse, start, end)
         return ingest_upsert(spark, spec, root, inventory, warehouse, start, end)
     except BatchRejected:
-        lines = scan_lines(spark, root, spec, inventory, start, end)
+        lines = scan_lines(spark, root, spec, inventory, start, end, objects=False)
         n, bad = _batch_stats(lines)
         files = manifest(spark, inventory, spec, start, end).count()
         return BatchOutcome(spec.key, "failed", files, n, bad)
@@ -250,7 +257,7 @@ def backfill_append(spark: SparkSession, spec: SourceSpec, root: str, inventory:
     info = target_info(spec)
     warehouse.ensure_table(info)
     files = with_batch(manifest(spark, inventory, spec, start, end), spec, anchor_us=anchor_us)
-    lines = with_batch(scan_lines(spark, root, spec, inventory, start, end), spec, anchor_us=anchor_us)
+    lines = with_batch(scan_lines(spark, root, spec, inventory, start, end, objects=False), spec, anchor_us=anchor_us)
     if only is not None:
         keep = only.select(F.col("interval_start").alias(INGESTION_TS)).distinct()
         files = files.join(keep, INGESTION_TS, "left_semi")
@@ -310,7 +317,7 @@ def interval_batches(spark: SparkSession, spec: SourceSpec, root: str, inventory
     lines; ``summary`` has files, rows and invalid rows per interval.
     """
     files = with_batch(manifest(spark, inventory, spec, start, end), spec, anchor_us=anchor_us)
-    lines = with_batch(scan_lines(spark, root, spec, inventory, start, end), spec, anchor_us=anchor_us)
+    lines = with_batch(scan_lines(spark, root, spec, inventory, start, end, objects=False), spec, anchor_us=anchor_us)
     summary = interval_summary(lines, files)
     good = summary.where("invalid_rows = 0").select(F.col("interval_start").alias(INGESTION_TS))
     typed_lines = lines.join(F.broadcast(good), INGESTION_TS, "left_semi").select(*typed(spec), INGESTION_TS)

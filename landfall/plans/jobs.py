@@ -237,7 +237,7 @@ def stage_interval_batch(spark: SparkSession, tables_dir: str, landing_root: str
     spec = specs[source_key]
     runs = tb.runs(spark, tables_dir).where(F.col("source_key") == source_key)
     bounds = runs.agg(F.min("interval_start").alias("s"), F.max("interval_end").alias("e")).first()
-    lines = with_batch(scan_lines(spark, landing_root, spec, inv, bounds["s"], bounds["e"]), spec)
+    lines = with_batch(scan_lines(spark, landing_root, spec, inv, bounds["s"], bounds["e"], objects=False), spec)
     lines = lines.join(runs.select(F.col("interval_start").alias(INGESTION_TS)).distinct(), INGESTION_TS, "left_semi")
     path = f"{wh.root}/_staging/{spec.dst_table}"
     stage_intervals(lines, spec, path)
@@ -265,7 +265,7 @@ def append_rows_by_name(spark: SparkSession, tables_dir: str, landing_root: str,
         raise ValueError(f"source {source_key} is rejected: {', '.join(spec.errors)}")
     info = target_info(spec)
     wh.ensure_table(info)
-    staged = with_batch(scan_lines(spark, landing_root, spec, inv), spec).where("valid")
+    staged = with_batch(scan_lines(spark, landing_root, spec, inv, objects=False), spec).where("valid")
     rows = load_rows(staged, spec)
     table = wh.read(info)
     wh.write_batches(info, table.unionByName(rows).select(*info.columns))
@@ -365,7 +365,7 @@ def check_batch_quality(spark: SparkSession, tables_dir: str, landing_root: str,
     specs, inv, _ = _setup(spark, tables_dir, None)
     spec = specs[source_key]
     files = with_batch(manifest(spark, inv, spec), spec).groupBy(INGESTION_TS).agg(F.count(F.lit(1)).alias("files"))
-    lines = with_batch(scan_lines(spark, landing_root, spec, inv), spec)
+    lines = with_batch(scan_lines(spark, landing_root, spec, inv, objects=False), spec)
     right_count = F.col("field_count") == F.col("n_cols")
     req_null = F.exists(F.col("required_pos"), lambda p: F.element_at("fields", p).isNull())
     bad_ts = F.exists(F.col("ts_pos"), lambda p: F.element_at("fields", p).isNotNull()
@@ -396,7 +396,7 @@ def reconcile_load_with_landing(spark: SparkSession, tables_dir: str, landing_ro
     loaded = wh.read(target_info(spec)).groupBy(F.col(INGESTION_TS).alias("interval_start")).agg(
         F.count(F.lit(1)).alias("loaded_rows"))
     files = with_batch(manifest(spark, inv, spec), spec).select(F.col(INGESTION_TS).alias("interval_start")).distinct()
-    lines = with_batch(scan_lines(spark, landing_root, spec, inv), spec).groupBy(
+    lines = with_batch(scan_lines(spark, landing_root, spec, inv, objects=False), spec).groupBy(
         F.col(INGESTION_TS).alias("interval_start")).agg(
         F.count(F.lit(1)).alias("landed_rows"), F.count_if(~F.col("valid")).alias("_bad"))
     ran = runs.where(F.col("source_key") == source_key).select("interval_start").distinct().withColumn("_ran", F.lit(True))

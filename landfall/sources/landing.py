@@ -136,7 +136,7 @@ def escape_glob(path: str) -> str:
 
 
 def _finish(raw: DataFrame, root: str, bucket: str, n: int, prefix: str | None, csv_only: bool,
-            start=None, end=None) -> DataFrame:
+            start=None, end=None, line_numbers: bool = True) -> DataFrame:
     name = object_name_of(F.col("_metadata.file_path"), root, bucket)
     # Filters on _metadata only, applied to the scan itself, prune whole files
     # before any is opened; they must come before the line-order projection.
@@ -153,11 +153,14 @@ def _finish(raw: DataFrame, root: str, bucket: str, n: int, prefix: str | None,
     )
     unquoted = F.regexp_replace(F.col(CORRUPT), QUOTED_VALUE, "")
     counted = F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1
-    w = Window.partitionBy("object_name").orderBy("_line_seq")
+    # Numbering lines needs all lines of a file together, a shuffle by file;
+    # jobs that only load rows skip it.
+    row_no = (F.row_number().over(Window.partitionBy("object_name").orderBy("_line_seq")) if line_numbers
+              else F.lit(None)).cast("int")
     return df.select(
         "object_name",
         "file_time",
-        F.row_number().over(w).cast("int").alias("row_no"),
+        row_no.alias("row_no"),
         F.array(*[F.col(f"_c{i}") for i in range(1, n + 1)]).alias("fields"),
         F.when(F.col(CORRUPT).isNull(), F.lit(n)).otherwise(counted).cast("int").alias("field_count"),
     )
@@ -169,6 +172,7 @@ def scan_csv(
     spec: SourceSpec,
     start: datetime | None = None,
     end: datetime | None = None,
+    line_numbers: bool = True,
 ) -> DataFrame:
     """Read a source's landing files under ``root/<bucket>/``.
 
@@ -178,7 +182,8 @@ def scan_csv(
     outside them are never opened. ``row_no`` is the 1-based line number
     after the header (a quoted line break does not start a line); files are
     read whole (multi-line CSV is not split), so each file's lines keep their
-    order within one task.
+    order within one task. With ``line_numbers=False`` ``row_no`` is null and
+    no shuffle is needed.
     """
     n = max(len(spec.column_order), 1)
     prefix = spec.prefix or ""
@@ -186,7 +191,7 @@ def scan_csv(
     base = f"{root.rstrip('/')}/{spec.bucket}"
     location = f"{base}/{folder}" if folder else base
     raw = _reader(spark, n).csv(location)
-    return _finish(raw, root, spec.bucket, n, prefix, spec.csv_only, start, end)
+    return _finish(raw, root, spec.bucket, n, prefix, spec.csv_only, start, end, line_numbers)
 
 
 def read_objects(spark: SparkSession, root: str, bucket: str, names: list[str], n_cols: int) -> DataFrame:
