@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from landfall.config import APPEND_MODULE, INGESTION_TS, UPSERT_MODULE, SourceSpec
 from landfall.functions.timestamps import to_instant
-from landfall.operators.records import judge, typed
+from landfall.operators.records import validate_rows, typed
 from landfall.sinks import Warehouse, table_info
 
 
@@ -71,16 +71,16 @@ def extract_append(spark: SparkSession, spec: SourceSpec, extractor: Extractor,
     count = F.col("field_count") if "field_count" in rows.columns else F.lit(len(names))
     positional = rows.select(F.array(*[F.col(n).cast("string") for n in names]).alias("fields"),
                              count.cast("int").alias("field_count"))
-    judged = judge(positional, spec).persist()
+    checked = validate_rows(positional, spec).persist()
     try:
-        stats = judged.agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("valid")).alias("bad")).first()
+        stats = checked.agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("valid")).alias("bad")).first()
         if stats["bad"]:
             raise ValueError(f"{stats['bad']} extracted rows of {spec.key} are invalid")
         ts = to_instant(batch.start)
         if stats["n"] == 0:
             warehouse.clear_batch(info, ts)
         else:
-            warehouse.write_batches(info, judged.select(*typed(spec), F.lit(ts).alias(INGESTION_TS)))
+            warehouse.write_batches(info, checked.select(*typed(spec), F.lit(ts).alias(INGESTION_TS)))
         return int(stats["n"])
     finally:
-        judged.unpersist()
+        checked.unpersist()

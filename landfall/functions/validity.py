@@ -44,5 +44,5 @@ def timestamps_ok(fields="fields", ts_pos="ts_pos") -> Column:
 
 
 def record_valid(fields="fields") -> Column:
-    """R5 validity of a record joined to its source's spec row."""
+    """Validity of a record joined to its source's spec row."""
     return field_count_ok() & required_ok(fields) & timestamps_ok(fields)

@@ -34,7 +34,7 @@ def event_time(fields: str = "fields") -> Column:
 
 
 def source_records(selected: DataFrame, records: DataFrame) -> DataFrame:
-    """Join selected (source, object) pairs to their records and judge each row.
+    """Join selected (source, object) pairs to their records and validate each row.
 
     Adds ``valid`` (the row passes the source's rules) and ``event_ts`` (its
     event time as an instant). Objects without records drop out; callers that
@@ -100,8 +100,8 @@ def spec_columns(spec: SourceSpec) -> list[Column]:
     return [F.lit(v).cast(SPEC_SCHEMA[n].dataType).alias(n) for n, v in zip(names, row) if n in keep]
 
 
-def judge(records: DataFrame, spec: SourceSpec) -> DataFrame:
-    """Judge records against one fixed layout (no object selection)."""
+def validate_rows(records: DataFrame, spec: SourceSpec) -> DataFrame:
+    """Validate records against one fixed layout (no object selection)."""
     return (
         records.select("*", *spec_columns(spec))
         .withColumn("valid", record_valid())

@@ -2,7 +2,7 @@
 
 The reading side is the same for every job: the inventory says which objects
 a source takes in an interval (the batch manifest), the CSV scan reads those
-files from the landing root, and every line is bound by position and judged
+files from the landing root, and every line is bound by position and checked
 against the source's rules. The writing side differs:
 
 * **append** replaces the batch stamped with the interval start in the load
@@ -29,7 +29,7 @@ from pyspark.sql.window import Window
 from landfall.config import INGESTION_TS, SourceSpec
 from landfall.functions.timestamps import batch_id, interval_start, to_instant
 from landfall.operators.latest import latest_per_key, merge_by_key
-from landfall.operators.records import judge, named, typed
+from landfall.operators.records import validate_rows, named, typed
 from landfall.sinks import TableInfo, Warehouse, table_info
 from landfall.sources.landing import manifest, scan_csv
 
@@ -54,7 +54,7 @@ class BatchRejected(ValueError):
 
 def scan_lines(spark: SparkSession, root: str, spec: SourceSpec, inventory: DataFrame, start=None, end=None,
                objects: bool = True) -> DataFrame:
-    """Every data line of the source's files, judged.
+    """Every data line of the source's files, checked.
 
     Columns: ``object_name, file_time, row_no, fields, field_count, valid,
     event_ts`` plus the source's rule columns. With ``objects`` (the
@@ -67,9 +67,9 @@ def scan_lines(spark: SparkSession, root: str, spec: SourceSpec, inventory: Data
     """
     lines = scan_csv(spark, root, spec, start, end, line_numbers=objects)
     if not objects:
-        return judge(lines.withColumn("updated_at", F.col("file_time")), spec)
+        return validate_rows(lines.withColumn("updated_at", F.col("file_time")), spec)
     man = manifest(spark, inventory, spec, start, end).select("object_id", "object_name", "updated_at")
-    return judge(lines.join(man, "object_name"), spec)
+    return validate_rows(lines.join(man, "object_name"), spec)
 
 
 def with_batch(df: DataFrame, spec: SourceSpec, time_col: str = "updated_at", anchor_us: int = 0) -> DataFrame:
@@ -101,8 +101,8 @@ def provision(warehouse: Warehouse, spec: SourceSpec) -> list[TableInfo]:
 # ------------------------------------------------------------------ one interval
 
 
-def _batch_stats(judged: DataFrame) -> tuple[int, int]:
-    row = judged.agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("valid")).alias("bad")).first()
+def _batch_stats(checked: DataFrame) -> tuple[int, int]:
+    row = checked.agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("valid")).alias("bad")).first()
     return int(row["n"]), int(row["bad"])
 
 

@@ -25,7 +25,7 @@ from landfall.operators.records import (
     CHAT_SPEC,
     COMMENT_SPEC,
     bound,
-    judge,
+    validate_rows,
     position_of,
     source_records,
     sources_with_mode,
@@ -312,7 +312,7 @@ def parse_event_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def valid_chat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid chat records with named columns: id, user_id, message, ts, object_id, row_no."""
-    j = judge(tb.chat_records(spark, tables_dir), CHAT_SPEC).where("valid")
+    j = validate_rows(tb.chat_records(spark, tables_dir), CHAT_SPEC).where("valid")
     return j.select(
         "object_id", "row_no", F.col("fields")[0].alias("id"), F.col("fields")[1].alias("user_id"),
         F.col("fields")[2].alias("message"), F.col("event_ts").alias("ts"),
@@ -320,7 +320,7 @@ def valid_chat(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def valid_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    j = judge(tb.comment_records(spark, tables_dir), COMMENT_SPEC).where("valid")
+    j = validate_rows(tb.comment_records(spark, tables_dir), COMMENT_SPEC).where("valid")
     return j.select(
         "object_id", "row_no", F.col("fields")[0].alias("id"), F.col("fields")[1].alias("user_id"),
         F.col("fields")[2].alias("comment"), F.col("event_ts").alias("created_at"),

@@ -1,4 +1,4 @@
-"""Reference SQL for the table reports, as an independent statement of their results.
+"""Expected-result SQL for the table reports, an independent statement of what they return.
 
 Each constant is a DuckDB query over the landing tables registered as views
 under their own names (chat_rows, comment_rows, landing_objects,
@@ -210,7 +210,7 @@ recs AS (
   UNION ALL
   SELECT object_id, row_no, [id, user_id, comment, created_at] || coalesce(extra, []) AS f FROM comment_rows
 ),
-judged AS (
+checked AS (
   SELECT s.source_key, s.module, s.object_id, s.updated_at, s.interval_start, r.row_no, r.f,
          len(r.f) = (SELECT len(co) FROM src WHERE src.source_key = s.source_key)
          AND NOT EXISTS (SELECT 1 FROM slots x WHERE x.source_key = s.source_key AND
@@ -240,21 +240,21 @@ FILE_VALIDITY = f"""WITH {SOURCES},
 agg AS (SELECT source_key, object_id, count(*) AS lines, count(*) FILTER (WHERE valid) AS valid_lines,
                count(*) FILTER (WHERE NOT valid) AS invalid_lines,
                CAST(min(row_no) FILTER (WHERE NOT valid) AS INTEGER) AS first_invalid_row_no
-        FROM judged GROUP BY source_key, object_id)
+        FROM checked GROUP BY source_key, object_id)
 SELECT s.source_key, s.object_id, coalesce(lines, 0) AS lines, coalesce(valid_lines, 0) AS valid_lines,
        coalesce(invalid_lines, 0) AS invalid_lines, first_invalid_row_no
 FROM sel s LEFT JOIN agg a USING (source_key, object_id)"""
 
 FRESHNESS = f"""WITH {SOURCES},
 f AS (SELECT source_key, count(*) AS files, max(updated_at) AS last_arrival FROM sel GROUP BY source_key),
-e AS (SELECT source_key, max(event_ts) AS last_event FROM judged WHERE valid GROUP BY source_key)
+e AS (SELECT source_key, max(event_ts) AS last_event FROM checked WHERE valid GROUP BY source_key)
 SELECT src.source_key, coalesce(f.files, 0) AS files, f.last_arrival, e.last_event
 FROM src LEFT JOIN f USING (source_key) LEFT JOIN e USING (source_key)"""
 
 EVENT_ARRIVAL_DAYS = f"""WITH {SOURCES},
 v AS (SELECT source_key, f[1] AS id, event_ts, CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS event_day,
              CAST(updated_at AT TIME ZONE 'UTC' AS DATE) AS arrival_day
-      FROM judged WHERE valid AND module = 'extract.extract_gcs')
+      FROM checked WHERE valid AND module = 'extract.extract_gcs')
 SELECT source_key, event_day, arrival_day, CAST(datediff('day', event_day, arrival_day) AS INTEGER) AS days_late,
        count(*) AS records, count(DISTINCT (id, event_ts)) AS messages
 FROM v GROUP BY source_key, event_day, arrival_day"""
@@ -262,14 +262,14 @@ FROM v GROUP BY source_key, event_day, arrival_day"""
 SLIDING_HOUR_COUNTS = f"""WITH {SOURCES},
 v AS (SELECT source_key, f[1] AS id, f[2] AS user_id, event_ts,
              (epoch_us(event_ts) // 300000000) * 300 AS b
-      FROM judged WHERE valid AND module = 'extract.extract_gcs'),
+      FROM checked WHERE valid AND module = 'extract.extract_gcs'),
 w AS (SELECT *, to_timestamp(b - 300 * k) AS window_start FROM v, range(12) t(k))
 SELECT source_key, window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS records,
        count(DISTINCT (id, event_ts)) AS messages, count(DISTINCT user_id) AS users
 FROM w GROUP BY source_key, window_start"""
 
 ARRIVAL_LAG_PERCENTILES = f"""WITH {SOURCES},
-l AS (SELECT source_key, (epoch_us(updated_at) - epoch_us(event_ts)) / 1000000.0 AS lag FROM judged WHERE valid),
+l AS (SELECT source_key, (epoch_us(updated_at) - epoch_us(event_ts)) / 1000000.0 AS lag FROM checked WHERE valid),
 r AS (SELECT source_key, lag, row_number() OVER (PARTITION BY source_key ORDER BY lag) AS rn,
              count(*) OVER (PARTITION BY source_key) AS n FROM l)
 SELECT source_key, max(n) AS rows,

@@ -7,7 +7,7 @@ Parquet batches, oldest first. Each micro-batch:
 1. applies the selection rule of every source to the arrived objects
    (a broadcast join against the small spec table);
 2. reads exactly the arrived files (no folder listing, so the cost follows
-   the arrivals, not the size of the landing tree) and judges every line;
+   the arrivals, not the size of the landing tree) and validates every line;
 3. updates its sink idempotently, so a micro-batch that Spark replays after
    a failure changes nothing twice.
 
@@ -72,7 +72,7 @@ def arrivals(spark: SparkSession, feed_dir: str, max_files_per_trigger: int = 1)
 
 
 def arrived_lines(spark: SparkSession, root: str, selected: DataFrame, n_cols: int) -> DataFrame | None:
-    """Judged lines of the arrived objects a set of sources selected.
+    """Validated lines of the arrived objects a set of sources selected.
 
     ``selected`` holds (source, object) pairs with spec columns; its object
     names are collected to read exactly those files, a list bounded by the
@@ -162,8 +162,16 @@ def stream_append(spark: SparkSession, spec: SourceSpec, root: str, feed_dir: st
     n = max(len(spec.column_order), 1)
 
     def batch(df: DataFrame, epoch: int) -> None:
-        sel = select_objects(df, sf)
-        lines = arrived_lines(spark, root, sel, n)
+        sel = select_objects(df, sf).persist()
+        try:
+            # Touched intervals come from the arrivals themselves (a handful of rows).
+            touched = sel.select(
+                F.to_date(interval_start(F.col("updated_at"), spec.step_us, anchor_us)).alias("day"),
+                batch_id(interval_start(F.col("updated_at"), spec.step_us, anchor_us)).alias("batch_id"),
+            ).distinct().collect()
+            lines = arrived_lines(spark, root, sel, n) if touched else None
+        finally:
+            sel.unpersist()
         if lines is None:
             return
         staged = lines.withColumn(INGESTION_TS, interval_start(F.col("updated_at"), spec.step_us, anchor_us))
@@ -171,22 +179,23 @@ def stream_append(spark: SparkSession, spec: SourceSpec, root: str, feed_dir: st
                                batch_id(F.col(INGESTION_TS)).alias("batch_id"), INGESTION_TS, "fields",
                                "field_count", "valid")
         write_staging(staged, staging)
-        touched = staged.select("day", "batch_id").distinct().collect()
-        if not touched:
-            return
         days = sorted({r["day"] for r in touched})
         all_lines = (spark.read.parquet(staging).where(F.col("day").isin(days))
-                     .where(F.col("batch_id").isin([r["batch_id"] for r in touched])))
-        status = all_lines.groupBy(INGESTION_TS).agg(F.count_if(~F.col("valid")).alias("invalid_rows"))
-        bad = status.where("invalid_rows > 0")
-        good = status.where("invalid_rows = 0").select(INGESTION_TS)
-        rows = all_lines.join(F.broadcast(good), INGESTION_TS, "left_semi")
-        warehouse.write_batches(info, rows.select(*typed(spec), INGESTION_TS))
-        for r in bad.collect():
+                     .where(F.col("batch_id").isin([r["batch_id"] for r in touched]))).persist()
+        try:
+            status = all_lines.groupBy(INGESTION_TS).agg(F.count_if(~F.col("valid")).alias("invalid_rows")).collect()
+            bad = [r for r in status if r["invalid_rows"] > 0]
+            good = [r[INGESTION_TS] for r in status if r["invalid_rows"] == 0]
+            rows = all_lines.where(F.col(INGESTION_TS).isin(good)) if good else None
+            if rows is not None:
+                warehouse.write_batches(info, rows.select(*typed(spec), INGESTION_TS))
+        finally:
+            all_lines.unpersist()
+        for r in bad:
             warehouse.clear_batch(info, r[INGESTION_TS])
         if not rejected.committed(epoch):
             prev = rejected.before(epoch)
-            new = bad.select(F.col(INGESTION_TS).alias("interval_start"), "invalid_rows")
+            new = spark.createDataFrame([(r[INGESTION_TS], int(r["invalid_rows"])) for r in bad], rejected.schema)
             merged = prev.join(new.select("interval_start"), "interval_start", "left_anti").unionByName(new)
             rejected.commit(epoch, merged)
 

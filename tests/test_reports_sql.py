@@ -1,4 +1,4 @@
-"""Table reports against their reference SQL, on the regular and the odd tables."""
+"""Table reports against their expected-result SQL, on the regular and the odd tables."""
 
 import pytest
 
