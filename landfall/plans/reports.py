@@ -520,14 +520,11 @@ def user_activity_across_sources(spark: SparkSession, tables_dir: str) -> DataFr
     recs = _source_records(spark, tables_dir, specs).where("valid")
     idf = F.when(position_of("column_names", "id") > 0, bound("id")).otherwise(F.element_at("fields", 1))
     r = recs.select("source_key", "mode", F.element_at("fields", 2).alias("user_id"), idf.alias("id"), "event_ts")
-    chat = r.where(F.col("mode") == "append").select("user_id", "source_key", "id", "event_ts").distinct().groupBy(
-        "user_id").agg(F.count(F.lit(1)).alias("chat_messages"))
-    com = r.where(F.col("mode") == "upsert").select("user_id", "source_key", "id").distinct().groupBy(
-        "user_id").agg(F.count(F.lit(1)).alias("comments"))
-    span = r.groupBy("user_id").agg(F.min("event_ts").alias("first_event"), F.max("event_ts").alias("last_event"))
-    return span.join(chat, "user_id", "left").join(com, "user_id", "left").select(
-        "user_id", F.coalesce("chat_messages", F.lit(0)).cast("long").alias("chat_messages"),
-        F.coalesce("comments", F.lit(0)).cast("long").alias("comments"), "first_event", "last_event",
+    chat = F.when(F.col("mode") == "append", F.struct("source_key", "id", "event_ts"))
+    comment = F.when(F.col("mode") == "upsert", F.struct("source_key", "id"))
+    return r.groupBy("user_id").agg(
+        F.count_distinct(chat).alias("chat_messages"), F.count_distinct(comment).alias("comments"),
+        F.min("event_ts").alias("first_event"), F.max("event_ts").alias("last_event"),
     )
 
 

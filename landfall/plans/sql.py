@@ -277,3 +277,76 @@ SELECT source_key, max(n) AS rows,
        min(lag) FILTER (WHERE rn = greatest(1, CAST(ceil(0.9 * n) AS BIGINT))) AS p90_s,
        min(lag) FILTER (WHERE rn = greatest(1, CAST(ceil(0.99 * n) AS BIGINT))) AS p99_s
 FROM r GROUP BY source_key"""
+
+INTERVAL_FILES_SG_CHAT = f"""WITH {SOURCES}
+SELECT object_id, object_name, updated_at FROM sel
+WHERE source_key = 'sg_chat' AND updated_at >= TIMESTAMPTZ '2026-02-23 00:00:00+00'
+  AND updated_at < TIMESTAMPTZ '2026-03-09 00:00:00+00'"""
+
+PREFIX_OVERLAP = f"""WITH {SOURCES}
+SELECT sel.source_key, object_id, object_name,
+       s.prefix || split_part(substr(object_name, length(s.prefix) + 1), '/', 1) AS folder
+FROM sel JOIN src s USING (source_key)
+WHERE substr(object_name, length(s.prefix) + 1, 1) <> '/'"""
+
+HEADER_MISMATCH = f"""WITH {SOURCES},
+expected AS (SELECT source_key, list(name ORDER BY pos) AS expected FROM slots GROUP BY source_key)
+SELECT sel.source_key, object_id, header, e.expected FROM sel JOIN expected e USING (source_key)
+WHERE header IS NOT NULL AND header IS DISTINCT FROM e.expected"""
+
+RUN_FILES = f"""WITH {SOURCES},
+pairs AS (SELECT r.run_id, r.source_key, r.interval_start, r.interval_end, s.object_id, s.object_name
+          FROM scheduled_runs r JOIN sel s ON s.source_key = r.source_key
+           AND s.updated_at >= r.interval_start AND s.updated_at < r.interval_end)
+"""
+
+SKIPPED_RUNS = RUN_FILES + """
+SELECT r.run_id, r.source_key, r.interval_start, count(p.object_id) AS files, count(p.object_id) = 0 AS skipped
+FROM scheduled_runs r LEFT JOIN pairs p USING (run_id)
+WHERE r.source_key IN (SELECT source_key FROM src)
+GROUP BY r.run_id, r.source_key, r.interval_start"""
+
+MISSED_INTERVAL_FILES = RUN_FILES + """
+SELECT source_key, object_id, interval_start FROM sel
+WHERE (source_key, object_id) NOT IN (SELECT (source_key, object_id) FROM pairs)"""
+
+BATCH_FOOTPRINT_SG_CHAT = RUN_FILES + """
+SELECT p.run_id, strftime(p.interval_start AT TIME ZONE 'UTC', '%Y%m%dT%H%M%S') AS batch_id,
+       s.bucket || '/' || s.prefix AS location, CASE WHEN s.fmt = 'csv' THEN '**/*.csv' END AS glob,
+       p.interval_start, p.interval_end, p.object_id, p.object_name
+FROM pairs p JOIN src s USING (source_key) WHERE p.source_key = 'sg_chat'"""
+
+SCHEDULE_COVERAGE = f"""WITH {SOURCES},
+t AS (SELECT source_key, step_min,
+             unnest(generate_series(TIMESTAMPTZ '2026-02-23 00:00:00+00',
+                                    TIMESTAMPTZ '2026-03-09 00:00:00+00' - to_minutes(step_min),
+                                    to_minutes(step_min))) AS t
+      FROM src),
+cov AS (SELECT t.source_key, CAST(t.t AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS expected,
+               count(*) FILTER (WHERE EXISTS (SELECT 1 FROM scheduled_runs r
+                                              WHERE r.source_key = t.source_key AND r.interval_start = t.t)) AS covered
+        FROM t GROUP BY 1, 2),
+runs AS (SELECT source_key, CAST(interval_start AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS runs
+         FROM scheduled_runs GROUP BY 1, 2)
+SELECT cov.source_key, cov.day, expected, covered, expected - covered AS missed, coalesce(runs.runs, 0) AS runs
+FROM cov LEFT JOIN runs USING (source_key, day)"""
+
+REQUIRED_FIELD_NULLS = f"""WITH {SOURCES},
+counted AS (SELECT j.source_key, j.f FROM checked j JOIN src s USING (source_key) WHERE len(j.f) = len(s.co)),
+lines AS (SELECT source_key, count(*) AS lines FROM counted GROUP BY source_key),
+nulls AS (SELECT x.source_key, x.name AS field, count(*) FILTER (WHERE c.f[x.pos] IS NULL) AS nulls
+          FROM slots x JOIN counted c USING (source_key) WHERE x.req GROUP BY x.source_key, x.name)
+SELECT x.source_key, x.name AS field, coalesce(l.lines, 0) AS lines, coalesce(n.nulls, 0) AS nulls,
+       coalesce(n.nulls, 0) = 0 AS passed
+FROM slots x LEFT JOIN lines l USING (source_key) LEFT JOIN nulls n ON n.source_key = x.source_key AND n.field = x.name
+WHERE x.req"""
+
+USER_ACTIVITY = f"""WITH {SOURCES},
+v AS (SELECT j.source_key, j.module, j.f[2] AS user_id, j.f[coalesce((SELECT min(pos) FROM slots x
+            WHERE x.source_key = j.source_key AND x.name = 'id'), 1)] AS id, j.event_ts
+      FROM checked j WHERE valid)
+SELECT user_id,
+       count(DISTINCT (source_key, id, event_ts)) FILTER (WHERE module = 'extract.extract_gcs') AS chat_messages,
+       count(DISTINCT (source_key, id)) FILTER (WHERE module = 'extract.extract_txt') AS comments,
+       min(event_ts) AS first_event, max(event_ts) AS last_event
+FROM v GROUP BY user_id"""

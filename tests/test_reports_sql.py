@@ -31,6 +31,15 @@ CASES = [
     ("event_arrival_day_matrix", sql.EVENT_ARRIVAL_DAYS),
     ("sliding_hour_message_counts", sql.SLIDING_HOUR_COUNTS),
     ("arrival_lag_percentiles", sql.ARRIVAL_LAG_PERCENTILES),
+    ("list_interval_files", sql.INTERVAL_FILES_SG_CHAT),
+    ("prefix_overlap_report", sql.PREFIX_OVERLAP),
+    ("header_mismatch_report", sql.HEADER_MISMATCH),
+    ("skip_empty_runs", sql.SKIPPED_RUNS),
+    ("missed_interval_files", sql.MISSED_INTERVAL_FILES),
+    ("batch_footprint_report", sql.BATCH_FOOTPRINT_SG_CHAT),
+    ("run_schedule_coverage", sql.SCHEDULE_COVERAGE),
+    ("check_required_fields", sql.REQUIRED_FIELD_NULLS),
+    ("user_activity_across_sources", sql.USER_ACTIVITY),
 ]
 
 
