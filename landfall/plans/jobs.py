@@ -10,6 +10,7 @@ produced as a DataFrame.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,8 @@ from landfall.sinks import Warehouse, table_info
 from landfall.sources import tables as tb
 from landfall.sources.landing import manifest
 
+log = logging.getLogger(__name__)
+
 SPAN_START = "2026-02-23T00:00Z"
 SPAN_END = "2026-03-09T00:00Z"
 
@@ -101,7 +104,10 @@ def ingest_append_interval(spark: SparkSession, tables_dir: str, landing_root: s
     """Load one interval of an append source; return the whole load table."""
     specs, inv, wh = _setup(spark, tables_dir, warehouse)
     spec = specs[source_key]
-    ingest_append(spark, spec, landing_root, inv, wh, start, end)
+    try:
+        ingest_append(spark, spec, landing_root, inv, wh, start, end)
+    except BatchRejected as failed:
+        log.warning("batch not loaded, table unchanged: %s", failed)
     return wh.read(target_info(spec))
 
 
@@ -113,7 +119,10 @@ def ingest_upsert_interval(spark: SparkSession, tables_dir: str, landing_root: s
     spec = specs[source_key]
     spec.require_valid("upsert")
     seed_target(wh, spec, initial)
-    ingest_upsert(spark, spec, landing_root, inv, wh, start, end)
+    try:
+        ingest_upsert(spark, spec, landing_root, inv, wh, start, end)
+    except BatchRejected as failed:
+        log.warning("batch not merged, target unchanged: %s", failed)
     return wh.read(target_info(spec)).select(*file_order(spec))
 
 

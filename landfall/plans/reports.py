@@ -479,7 +479,9 @@ def check_required_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
             if f is not None and f.required:
                 slots.append((s.key, f.name, i))
     slot_df = spark.createDataFrame(slots, "source_key string, field string, pos int")
-    recs = _source_records(spark, tables_dir, specs).where(F.col("field_count") == F.col("n_cols"))
+    # Lines are those of the files: an object with a null header is a zero-byte file.
+    sel = _selected(spark, tables_dir, specs).where(F.col("header").isNotNull())
+    recs = source_records(sel, tb.records(spark, tables_dir)).where(F.col("field_count") == F.col("n_cols"))
     lines = recs.groupBy("source_key").agg(F.count(F.lit(1)).alias("lines"))
     nulls = recs.select("source_key", "fields").join(F.broadcast(slot_df), "source_key").groupBy(
         "source_key", "field"

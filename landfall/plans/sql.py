@@ -332,7 +332,8 @@ SELECT cov.source_key, cov.day, expected, covered, expected - covered AS missed,
 FROM cov LEFT JOIN runs USING (source_key, day)"""
 
 REQUIRED_FIELD_NULLS = f"""WITH {SOURCES},
-counted AS (SELECT j.source_key, j.f FROM checked j JOIN src s USING (source_key) WHERE len(j.f) = len(s.co)),
+counted AS (SELECT j.source_key, j.f FROM checked j JOIN src s USING (source_key)
+            WHERE len(j.f) = len(s.co) AND j.object_id IN (SELECT object_id FROM landing_objects WHERE header IS NOT NULL)),
 lines AS (SELECT source_key, count(*) AS lines FROM counted GROUP BY source_key),
 nulls AS (SELECT x.source_key, x.name AS field, count(*) FILTER (WHERE c.f[x.pos] IS NULL) AS nulls
           FROM slots x JOIN counted c USING (source_key) WHERE x.req GROUP BY x.source_key, x.name)
