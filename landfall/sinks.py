@@ -279,11 +279,16 @@ class Warehouse:
         out.write.insertInto(f"{self.prefix}{info.dataset}.{info.name}", overwrite=True)
 
     def clear_batch(self, info: TableInfo, ts) -> None:
-        """Remove every row stamped ``ts`` (only its day's batch partition is touched)."""
+        """Remove every row stamped ``ts`` (only its day's batch partition is touched).
+
+        A batch that has no partition holds no rows, and is left alone.
+        """
         t = to_instant(ts)
         name = self.qualified(info.dataset, info.name)
         day = t.strftime("%Y-%m-%d")
         bid = batch_id_text(t)
+        if not self.exists(f"{self.table_path(info.dataset, info.name)}/{P_DATE}={day}/{BATCH_ID}={bid}"):
+            return
         nulls = ", ".join(f"CAST(NULL AS {t}) AS {quote(c)}" for c, t in zip(info.columns, info.types))
         self.spark.sql(
             f"INSERT OVERWRITE TABLE {name} PARTITION ({quote(P_DATE)} = DATE'{day}', {quote(BATCH_ID)} = '{bid}') "

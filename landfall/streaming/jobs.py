@@ -193,7 +193,7 @@ def stream_append(spark: SparkSession, spec: SourceSpec, root: str, feed_dir: st
             all_lines.unpersist()
         for r in bad:
             warehouse.clear_batch(info, r[INGESTION_TS])
-        if not rejected.committed(epoch):
+        if bad and not rejected.committed(epoch):
             prev = rejected.before(epoch)
             new = spark.createDataFrame([(r[INGESTION_TS], int(r["invalid_rows"])) for r in bad], rejected.schema)
             merged = prev.join(new.select("interval_start"), "interval_start", "left_anti").unionByName(new)
