@@ -530,6 +530,32 @@ def user_activity_across_sources(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
+def rejected_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source and schedule interval holding an invalid line: why its batch cannot load.
+
+    Counts invalid lines by reason (wrong field count; right count but a null
+    REQUIRED field; right count but a bad TIMESTAMP), the objects involved and
+    the first arrival carrying an invalid line, so that the files to resend
+    are known before any load is attempted. Objects with a null header are
+    zero-byte files and hold no lines.
+    """
+    specs = _specs(spark, tables_dir)
+    sel = with_interval(_selected(spark, tables_dir, specs)).where(F.col("header").isNotNull())
+    recs = source_records(sel, tb.records(spark, tables_dir))
+    right = F.col("field_count") == F.col("n_cols")
+    null_req = F.exists(F.col("required_pos"), lambda p: F.element_at("fields", p).isNull())
+    bad_ts = F.exists(F.col("ts_pos"), lambda p: F.element_at("fields", p).isNotNull()
+                      & parse_instant(F.element_at("fields", p)).isNull())
+    g = recs.groupBy("source_key", "interval_start").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(~F.col("valid")).alias("invalid_rows"),
+        F.count_if(~right).alias("bad_field_count"), F.count_if(right & null_req).alias("null_required"),
+        F.count_if(right & bad_ts).alias("bad_timestamp"),
+        F.count_distinct(F.when(~F.col("valid"), F.col("object_id"))).alias("bad_files"),
+        F.min(F.when(~F.col("valid"), F.col("updated_at"))).alias("first_bad_arrival"),
+    )
+    return g.where(F.col("invalid_rows") > 0)
+
+
 def _append_records(spark, tables_dir):
     specs = _specs(spark, tables_dir)
     recs = _source_records(spark, tables_dir, specs, mode="append").where("valid")
