@@ -351,3 +351,17 @@ SELECT user_id,
        count(DISTINCT (source_key, id)) FILTER (WHERE module = 'extract.extract_txt') AS comments,
        min(event_ts) AS first_event, max(event_ts) AS last_event
 FROM v GROUP BY user_id"""
+
+# Sessions: a message opens a session when it is the user's first or comes more
+# than 30 minutes after the previous one; ties in time share the running count.
+USER_SESSIONS = f"""
+WITH m AS (SELECT DISTINCT user_id, id, ts FROM ({VALID_CHAT})),
+g AS (SELECT user_id, ts,
+             CASE WHEN lag(ts) OVER (PARTITION BY user_id ORDER BY ts) IS NULL
+                    OR epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY user_id ORDER BY ts)) > 1800000000
+                  THEN 1 ELSE 0 END AS opens
+      FROM m),
+s AS (SELECT user_id, ts, sum(opens) OVER (PARTITION BY user_id ORDER BY ts) AS sid FROM g)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS messages
+FROM s GROUP BY user_id, sid
+"""

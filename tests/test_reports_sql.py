@@ -40,6 +40,7 @@ CASES = [
     ("run_schedule_coverage", sql.SCHEDULE_COVERAGE),
     ("check_required_fields", sql.REQUIRED_FIELD_NULLS),
     ("user_activity_across_sources", sql.USER_ACTIVITY),
+    ("user_message_sessions", sql.USER_SESSIONS),
 ]
 
 
