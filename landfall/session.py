@@ -8,6 +8,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 UTC_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
@@ -26,6 +27,12 @@ def configure(spark: SparkSession) -> SparkSession:
     """
     for key, value in UTC_SETTINGS.items():
         spark.conf.set(key, value)
+    # Jobs read explicit lists of landing files; Spark stats such lists in a
+    # listing job with one task per file by default. Size that job to the
+    # cluster instead, unless the session was launched with its own value.
+    sc = spark.sparkContext
+    if not sc.getConf().contains(LISTING_PARALLELISM):
+        spark.conf.set(LISTING_PARALLELISM, str(max(2 * sc.defaultParallelism, 1)))
     return spark
 
 
