@@ -46,3 +46,20 @@ def timestamps_ok(fields="fields", ts_pos="ts_pos") -> Column:
 def record_valid(fields="fields") -> Column:
     """Validity of a record joined to its source's spec row."""
     return field_count_ok() & required_ok(fields) & timestamps_ok(fields)
+
+
+def layout_valid(n_cols: int, required_pos: list[int], ts_pos: list[int], fields="fields",
+                 field_count="field_count") -> Column:
+    """The same rule for one layout known when the plan is built.
+
+    The positions are unrolled into plain column expressions instead of
+    lambdas over rule arrays, so the check compiles with the rest of the
+    stage rather than being interpreted row by row.
+    """
+    cond = F.col(field_count) == F.lit(n_cols)
+    for p in required_pos:
+        cond = cond & bind_field(fields, p).isNotNull()
+    for p in ts_pos:
+        v = bind_field(fields, p)
+        cond = cond & (v.isNull() | parse_instant(v).isNotNull())
+    return cond

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from landfall.config import SPEC_SCHEMA, FieldSpec, SourceSpec, spec_frame, spec_row
 from landfall.functions.timestamps import parse_instant
-from landfall.functions.validity import bind_field, record_valid
+from landfall.functions.validity import bind_field, layout_valid, record_valid
 from landfall.sources.landing import select_objects
 
 
@@ -102,9 +102,10 @@ def spec_columns(spec: SourceSpec) -> list[Column]:
 
 def validate_rows(records: DataFrame, spec: SourceSpec) -> DataFrame:
     """Validate records against one fixed layout (no object selection)."""
+    row = dict(zip([f.name for f in SPEC_SCHEMA.fields], spec_row(spec)))
     return (
         records.select("*", *spec_columns(spec))
-        .withColumn("valid", record_valid())
+        .withColumn("valid", layout_valid(row["n_cols"], row["required_pos"], row["ts_pos"]))
         .withColumn("event_ts", event_time())
     )
 

@@ -102,3 +102,22 @@ def test_table_order_follows_schema_fields():
     s = parse_source("x", _doc())
     assert s.table_columns == ["id", "message", "timestamp", "user_id", "ingestion_ts"]
     assert s.column_names == ["id", "user_id", "message", "timestamp"]
+
+
+@pytest.mark.parametrize("feed", ["chat", "comment"])
+def test_unrolled_validity_equals_rule_arrays(spark, odd, feed):
+    from pyspark.sql import functions as F
+
+    from landfall.config import SPEC_SCHEMA, spec_row
+    from landfall.functions.validity import layout_valid, record_valid
+    from landfall.operators.records import CHAT_SPEC, COMMENT_SPEC, spec_columns
+    from landfall.sources import tables as tb
+
+    configure(spark)
+    spec = CHAT_SPEC if feed == "chat" else COMMENT_SPEC
+    recs = (tb.chat_records if feed == "chat" else tb.comment_records)(spark, odd)
+    row = dict(zip(SPEC_SCHEMA.fieldNames(), spec_row(spec)))
+    unrolled = layout_valid(row["n_cols"], row["required_pos"], row["ts_pos"])
+    got = recs.select("*", *spec_columns(spec)).select(record_valid().alias("a"), unrolled.alias("b"))
+    assert got.where(~F.col("a").eqNullSafe(F.col("b"))).count() == 0
+    assert got.where("a").count() > 0 and got.where("NOT a").count() > 0
