@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ END_ID = 1
 #: Partly filled windows that a task keeps open; beyond it their documents are cut to fill them.
 OPEN_WINDOWS = 4096
 #: Words whose ids a worker remembers.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 800_000
 #: Marks that often end a word; the tokenizer parts them from letters.
 ENDINGS = ".,;:!?"
 ID_BYTES = 4
@@ -55,6 +56,12 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, (text or "").encode().split()))
 
 
+@lru_cache(maxsize=1)
+def worker_ids(path: str) -> WordIds:
+    """The ids that this Python worker keeps from task to task."""
+    return WordIds(path)
+
+
 class Packer:
     """Places documents one by one into open windows, each listed under its fill level.
 
@@ -142,7 +149,7 @@ def pack(docs: DataFrame, tokenizer: str, window: int = WINDOW_TOKENS) -> DataFr
     end = np.array([END_ID], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, packer = WordIds(tokenizer), Packer(window)
+        words, packer = worker_ids(tokenizer), Packer(window)
         sequence, rows = TaskContext.get().partitionId() << 33, []
 
         def listed(windows: Iterator[list]) -> None:
