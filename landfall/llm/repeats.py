@@ -180,14 +180,18 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     groups = kept_table(_groups(docs), "groups")
     shared = groups.groupBy("key").agg(F.count("*").alias("times"), F.min("whole").alias("low"), F.max("whole").alias("high"))
     shared = shared.where("times > 1").select("key", F.expr("low = high").alias("alike"))
-    found = kept_table(groups.join(shared, "key").select("row", "start", "n", "alike"), "shared")
-
-    open_spans = found.where("not alike").groupBy("row").agg(F.collect_set(F.struct("start", "n")).alias("spans"), F.count("*").alias("times"))
-    windows = _window_hashes(docs.select(_row(), "text").join(open_spans, "row"))
-    windows = kept_table(windows, "windows")
+    found = kept_table(groups.join(shared, "key").select("row", "start", "n", "whole", "alike"), "shared")
+
+    # Of groups with the same words, one stands for all in the search window by window.
+    mixed = found.where("not alike")
+    ranges = mixed.groupBy("whole").agg(F.count("*").alias("times"), F.min(F.struct("row", "start", "n")).alias("first"))
+    ranges = kept_table(ranges, "ranges")
+    spans = ranges.select("first.*").groupBy("row").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
+    windows = kept_table(_window_hashes(docs.select(_row(), "text").join(spans, "row")), "windows")
     again = windows.groupBy("one", "two").count().where("count > 1").drop("count")
     settled = windows.join(again, ["one", "two"]).select("row", F.col("start").cast("int").alias("start"), F.lit(1).alias("n"))
-    return found.where("alike").drop("alike").unionByName(settled)
+    copied = mixed.join(ranges.where("times > 1").select("whole"), "whole").select("row", "start", "n")
+    return found.where("alike").select("row", "start", "n").unionByName(copied).unionByName(settled)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
