@@ -158,27 +158,30 @@ def page_templates(pages: DataFrame) -> DataFrame:
     copies of an article don't make a template of it.
     """
 
+    def alone(page: Page, i: int) -> bool:
+        """Whether an element is all that its parent holds, and so goes with it."""
+        return page.content[page.parents[i]] == [i]
+
     def make():
         def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
             found = []
-            for row, host, source in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for row, site, source in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 page = Page(source or "")
                 inside, holds = page.main()
                 text = xxhash.xxh3_64_intdigest(page.text()) >> 1
-                boxes = {h for i, h in enumerate(page.hashes()) if not holds[i] and page.content[i] and (not inside[i] or page.tags[i] in {"div", "section", "aside"})}
-                found += [(row, host, text, h) for h in boxes]
+                boxes = {h for i, h in enumerate(page.hashes()) if not holds[i] and page.content[i] and (not inside[i] or page.tags[i] in {"div", "section", "aside"}) and not (alone(page, i) and not holds[page.parents[i]])}
+                found += [(row, site, text, h) for h in boxes]
             columns = list(zip(*found, strict=True)) or [()] * 4
-            kinds = [pa.int64(), pa.string(), pa.int64(), pa.int64()]
-            return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, kinds, strict=True)], ["row", "host", "text", "element"])
+            return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["row", "site", "text", "element"])
 
         return apply
 
-    pages = pages.select(_row(), _host("url").alias("host"), "html")
-    elements = kept_table(map_slices(pages, "row bigint, host string, text bigint, element bigint", make), "elements")
-    sites = elements.select("host", "text").distinct().groupBy("host").agg(F.count("*").alias("texts"))
-    counts = elements.select("host", "element", "text").distinct().groupBy("host", "element").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES)
-    templates = counts.join(sites, "host").where(F.col("n") >= F.col("texts") * LEAST_SHARE).select("host", "element")
-    return elements.join(templates, ["host", "element"]).groupBy("row").agg(F.collect_set("element").alias("templates"))
+    pages = pages.select(_row(), F.xxhash64(_host("url")).alias("site"), "html")
+    elements = kept_table(map_slices(pages, "row bigint, site bigint, text bigint, element bigint", make), "elements")
+    sites = elements.select("site", "text").distinct().groupBy("site").agg(F.count("*").alias("texts"))
+    counts = elements.select("site", "element", "text").distinct().groupBy("site", "element").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES)
+    templates = counts.join(sites, "site").where(F.col("n") >= F.col("texts") * LEAST_SHARE).select("site", "element")
+    return elements.join(templates, ["site", "element"]).groupBy("row").agg(F.collect_set("element").alias("templates"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
