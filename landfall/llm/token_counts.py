@@ -6,6 +6,7 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -41,13 +42,18 @@ def pre_tokens(text: str | None) -> list[bytes]:
 class Lengths(dict):
     """Token counts by pre-token: frequent ones are given, others are encoded once and cached."""
 
-    def __init__(self, model: str, frequent: dict[bytes, int] | None = None):
+    def __init__(self, model: str):
         from sentencepiece import SentencePieceProcessor
 
-        self.frequent = frequent or {}
-        super().__init__(self.frequent)
+        super().__init__()
+        self.frequent: dict[bytes, int] = {}
         self.model = SentencePieceProcessor(model_file=model)
 
+    def keep(self, frequent: dict[bytes, int]) -> Lengths:
+        self.frequent = frequent
+        self.update(frequent)
+        return self
+
     def __missing__(self, part: bytes) -> int:
         if len(self) >= CACHED + len(self.frequent):
             self.clear()
@@ -59,6 +65,12 @@ class Lengths(dict):
         return sum(map(self.__getitem__, pre_tokens(text)))
 
 
+@lru_cache(maxsize=1)
+def worker_lengths(model: str) -> Lengths:
+    """The counts that this Python worker keeps from task to task."""
+    return Lengths(model)
+
+
 def frequent_pre_tokens(docs: DataFrame) -> list[bytes]:
     """The most frequent pre-tokens of all texts, FREQUENT at most.
 
@@ -94,7 +106,7 @@ def count_tokens(docs: DataFrame, model: str) -> DataFrame:
     frequent = docs.sparkSession.sparkContext.broadcast({part: own[part] for part in frequent_pre_tokens(docs)})
 
     def make():
-        lengths = Lengths(model, frequent.value)
+        lengths = worker_lengths(model).keep(frequent.value)
 
         def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
             texts = batch.column(1).to_pylist()
