@@ -170,8 +170,11 @@ def parse_source(key: str, text: str | None) -> SourceSpec:
 
     dag = doc.get("dag") or {}
     extract = doc.get("extract") or {}
-    cfg = extract.get("config") or {}
+    cfg = (extract.get("config") or {}) if isinstance(extract, dict) else None
     raw_fields = doc.get("schema_fields") or {}
+    objects = (dag, extract, cfg, raw_fields, *(raw_fields.values() if isinstance(raw_fields, dict) else ()))
+    if not all(x is None or isinstance(x, dict) for x in objects) or cfg is None:
+        return SourceSpec(key=key, parsed=False, errors=("bad_json",))
     fields = tuple(
         FieldSpec(str(k), str((v or {}).get("name", k)), str((v or {}).get("type", "STRING")),
                   str((v or {}).get("mode", "NULLABLE")))

@@ -40,10 +40,10 @@ def parse_instant(c) -> Column:
 def to_instant(value) -> datetime:
     """Parse a parameter such as ``2026-02-23T00:00Z`` to an aware UTC datetime."""
     if isinstance(value, datetime):
-        return value if value.tzinfo else value.replace(tzinfo=timezone.utc)
+        return value.astimezone(timezone.utc) if value.tzinfo else value.replace(tzinfo=timezone.utc)
     text = str(value).strip().replace("Z", "+00:00")
     dt = datetime.fromisoformat(text)
-    return dt if dt.tzinfo else dt.replace(tzinfo=timezone.utc)
+    return dt.astimezone(timezone.utc) if dt.tzinfo else dt.replace(tzinfo=timezone.utc)
 
 
 def micros(dt: datetime) -> int:

@@ -20,6 +20,7 @@ interval.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,8 @@ from landfall.operators.records import validate_rows, named, typed
 from landfall.sinks import TableInfo, Warehouse, table_info
 from landfall.sources.landing import manifest, scan_csv
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class BatchOutcome:
@@ -198,11 +201,17 @@ def ingest(spark: SparkSession, spec: SourceSpec, root: str, inventory: DataFram
 
 def ingest_sources(spark: SparkSession, specs: dict[str, SourceSpec], root: str, inventory: DataFrame,
                    warehouse: Warehouse, start, end) -> list[BatchOutcome]:
-    """Provision every valid source, then ingest each for one interval."""
+    """Provision and ingest every source for one interval; what stops one source leaves the others."""
+    outcomes = []
     for spec in specs.values():
-        if spec.valid:
-            provision(warehouse, spec)
-    return [ingest(spark, spec, root, inventory, warehouse, start, end) for spec in specs.values()]
+        try:
+            if spec.valid:
+                provision(warehouse, spec)
+            outcomes.append(ingest(spark, spec, root, inventory, warehouse, start, end))
+        except Exception:
+            log.exception("source %s failed", spec.key)
+            outcomes.append(BatchOutcome(spec.key, "failed", None, None))
+    return outcomes
 
 
 # ------------------------------------------------------------------ staging

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.config import INGESTION_TS, SourceSpec, read_specs
-from landfall.functions.timestamps import parse_instant, to_instant
+from landfall.functions.timestamps import micros, parse_instant, to_instant
 from landfall.plans import layers
 from landfall.plans.ingest import (
     BatchRejected,
@@ -147,7 +147,7 @@ def backfill_append_range(spark: SparkSession, tables_dir: str, landing_root: st
     """Load a range as one batch per schedule interval; return the load table."""
     specs, inv, wh = _setup(spark, tables_dir, warehouse)
     spec = specs[source_key]
-    backfill_append(spark, spec, landing_root, inv, wh, start, end)
+    backfill_append(spark, spec, landing_root, inv, wh, start, end, anchor_us=micros(start))
     return wh.read(target_info(spec))
 
 
@@ -155,7 +155,7 @@ def backfill_report(spark: SparkSession, tables_dir: str, landing_root: str, sou
                     start=SPAN_START, end=SPAN_END, warehouse: Warehouse | None = None) -> DataFrame:
     """The per-interval outcome of a backfill, including intervals rejected for invalid lines."""
     specs, inv, wh = _setup(spark, tables_dir, warehouse)
-    return backfill_append(spark, specs[source_key], landing_root, inv, wh, start, end)
+    return backfill_append(spark, specs[source_key], landing_root, inv, wh, start, end, anchor_us=micros(start))
 
 
 def replay_append_runs(spark: SparkSession, tables_dir: str, landing_root: str, source_key: str = "sg_chat",
@@ -287,7 +287,7 @@ def append_rows_by_name(spark: SparkSession, tables_dir: str, landing_root: str,
 def _load_table(spark, tables_dir, landing_root, source_key, start, end, warehouse):
     specs, inv, wh = _setup(spark, tables_dir, warehouse)
     spec = specs[source_key]
-    backfill_append(spark, spec, landing_root, inv, wh, start, end)
+    backfill_append(spark, spec, landing_root, inv, wh, start, end, anchor_us=micros(start))
     return spec, wh, target_info(spec)
 
 

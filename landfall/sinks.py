@@ -218,7 +218,7 @@ class Warehouse:
         else:
             self._mkdirs(path)
             if info.keyed and self._current_version(path) == 0:
-                empty_frame(self.spark, info).write.mode("errorifexists").parquet(f"{path}/v000001")
+                empty_frame(self.spark, info).write.mode("errorifexists").parquet(f"{path}/v{self._free_version(path):06d}")
             self._write_text(meta_path, json.dumps({
                 "columns": list(info.columns), "types": list(info.types), "type": info.type,
                 "partition_column": info.partition_column,
@@ -312,11 +312,15 @@ class Warehouse:
                 best = max(best, int(m.group(1)))
         return best
 
+    def _free_version(self, path: str) -> int:
+        """The number after all version folders, also those that a failed write left unfinished."""
+        return max((int(m.group(1)) for m in map(_VERSION.match, self._children(path)) if m), default=0) + 1
+
     def replace(self, info: TableInfo, rows: DataFrame) -> int:
         """Write ``rows`` as the table's next version and switch readers to it."""
         self._register(info)
         path = self.table_path(info.dataset, info.name)
-        nxt = self._current_version(path) + 1
+        nxt = self._free_version(path)
         location = f"{path}/v{nxt:06d}"
         rows.select(*info.columns).write.mode("errorifexists").parquet(location)
         name = self.qualified(info.dataset, info.name)

@@ -242,14 +242,13 @@ def stream_upsert(spark: SparkSession, spec: SourceSpec, root: str, feed_dir: st
     staging = f"{work}/staging"
     n = max(len(spec.column_order), 1)
 
-    def batch(df: DataFrame, epoch: int) -> None:
-        if winners.committed(epoch):
-            return
+    def decide(df: DataFrame, epoch: int) -> bool:
+        """Settle the newest row of each key that arrived; False if no line did."""
         sel = select_objects(df, sf)
         lines = arrived_lines(spark, root, sel, n)
         if lines is None:
             winners.commit(epoch, winners.before(epoch))
-            return
+            return False
         staged = lines.withColumn(INGESTION_TS, interval_start(F.col("updated_at"), spec.step_us, anchor_us))
         staged = staged.select(F.to_date(INGESTION_TS).alias("day"), F.lit(epoch).alias("epoch"),
                                batch_id(F.col(INGESTION_TS)).alias("batch_id"), INGESTION_TS, "fields",
@@ -266,6 +265,12 @@ def stream_upsert(spark: SparkSession, spec: SourceSpec, root: str, feed_dir: st
         prev = winners.before(epoch)
         new = prev.join(touched_keys, keys, "left_anti").unionByName(decided.select(*prev.columns))
         winners.commit(epoch, new)
+        return True
+
+    def batch(df: DataFrame, epoch: int) -> None:
+        # A run may stop after its state is kept and before the table is switched, so a replay switches it again.
+        if not winners.committed(epoch) and not decide(df, epoch):
+            return
         target = merge_by_key(spark.read.parquet(base_path), winners.current().select(*info.columns), keys)
         warehouse.replace(info, target)
 
