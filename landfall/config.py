@@ -253,6 +253,15 @@ def read_specs(spark: SparkSession, tables_dir: str) -> dict[str, SourceSpec]:
     return load_specs(spark.read.parquet(f"{tables_dir}/source_configs.parquet"))
 
 
+def spark_type(type_name: str) -> str:
+    """Spark SQL type of a schema ``type``."""
+    return {
+        "TIMESTAMP": "timestamp", "INTEGER": "bigint", "INT64": "bigint", "LONG": "bigint",
+        "FLOAT": "double", "FLOAT64": "double", "DOUBLE": "double", "BOOLEAN": "boolean", "BOOL": "boolean",
+        "DATE": "date", "NUMERIC": "decimal(38,9)",
+    }.get(str(type_name).upper(), "string")
+
+
 SPEC_SCHEMA = T.StructType([
     T.StructField("source_key", T.StringType(), False),
     T.StructField("mode", T.StringType()),
@@ -267,11 +276,12 @@ SPEC_SCHEMA = T.StructType([
     T.StructField("required_pos", T.ArrayType(T.IntegerType(), False), False),
     T.StructField("ts_pos", T.ArrayType(T.IntegerType(), False), False),
     T.StructField("time_pos", T.IntegerType()),
+    T.StructField("value_types", T.MapType(T.IntegerType(), T.StringType(), False), False),
 ])
 
 
 def spec_row(spec: SourceSpec) -> tuple:
-    required, ts = [], []
+    required, ts, values = [], [], {}
     for i, key in enumerate(spec.column_order, start=1):
         f = spec.field_for(key)
         if f is None:
@@ -280,10 +290,12 @@ def spec_row(spec: SourceSpec) -> tuple:
             required.append(i)
         if f.is_timestamp:
             ts.append(i)
+        elif spark_type(f.type) != "string":
+            values[i] = spark_type(f.type)
     return (
         spec.key, spec.mode, spec.valid, spec.bucket, spec.prefix, spec.csv_only,
         spec.file_format != "csv", spec.step_us, len(spec.column_order), spec.column_names,
-        required, ts, ts[0] if ts else None,
+        required, ts, ts[0] if ts else None, values,
     )
 
 
@@ -292,7 +304,8 @@ def spec_frame(spark: SparkSession, specs) -> DataFrame:
 
     ``required_pos`` and ``ts_pos`` are 1-based file positions of REQUIRED and
     TIMESTAMP fields; ``time_pos`` is the first TIMESTAMP position (the event
-    time). Only sources whose document parses appear.
+    time). ``value_types`` gives the SQL type of each other field that isn't
+    text, by position. Only sources whose document parses appear.
     """
     rows = [spec_row(s) for s in (specs.values() if isinstance(specs, dict) else specs) if s.parsed]
     if len(rows) > MAX_BROADCAST_SOURCES:

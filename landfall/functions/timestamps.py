@@ -38,7 +38,14 @@ def parse_instant(c) -> Column:
 
 
 def to_instant(value) -> datetime:
-    """Parse a parameter such as ``2026-02-23T00:00Z`` to an aware UTC datetime."""
+    """Parse a parameter such as ``2026-02-23T00:00Z`` to an aware UTC datetime.
+
+    Whole numbers are microseconds since 1970. Instants collected from a
+    DataFrame come in this form (``unix_micros``), because a collected
+    timestamp is in the local time of the machine that collects it.
+    """
+    if isinstance(value, int):
+        return EPOCH + timedelta(microseconds=value)
     if isinstance(value, datetime):
         return value.astimezone(timezone.utc) if value.tzinfo else value.replace(tzinfo=timezone.utc)
     text = str(value).strip().replace("Z", "+00:00")

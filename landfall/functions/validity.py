@@ -2,17 +2,21 @@
 
 A delivered line is valid when it has exactly as many fields as the source's
 ``column_order``, no REQUIRED field is null (an empty string is not null),
-and every non-null TIMESTAMP field is an accepted instant.
+every non-null TIMESTAMP field is an accepted instant, and every other
+non-null field reads as a value of its type.
 
 Records carry their fields as ``fields: array<string>`` in file order and
 their true number of fields as ``field_count``. The
 per-source rules come from the spec table as data (``n_cols``,
-``required_pos``, ``ts_pos``), so one expression validates rows of many
+``required_pos``, ``ts_pos``, ``value_types``), so one expression validates rows of many
 sources in a single pass.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +30,32 @@ def bind_field(fields: str | Column, pos) -> Column:
     return F.when(p <= F.size(arr), F.element_at(arr, p))
 
 
+#: SQL types that fields can have besides text and instants.
+VALUE_TYPES = ("bigint", "double", "boolean", "date", "decimal(38,9)")
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+
+
+def read_value(raw: Column, sql_type: str) -> Column:
+    """A field's text as a value of its type, or null when it isn't one."""
+    if sql_type == "string":
+        return raw
+    if sql_type == "timestamp":
+        return parse_instant(raw)
+    value = raw.try_cast(sql_type)
+    return F.when(raw.rlike(DATE_PATTERN), value) if sql_type == "date" else value
+
+
+def values_ok(fields="fields", value_types="value_types") -> Column:
+    arr = F.col(fields)
+
+    def fits(entry: Column) -> Column:
+        raw = bind_field(arr, entry["key"])
+        of_type = [(entry["value"] == t) & read_value(raw, t).isNotNull() for t in VALUE_TYPES]
+        return reduce(or_, of_type, raw.isNull())
+
+    return F.forall(F.map_entries(F.col(value_types)), fits)
+
+
 def field_count_ok(field_count="field_count", n_cols="n_cols") -> Column:
     return F.col(field_count) == F.col(n_cols)
 
@@ -45,11 +75,11 @@ def timestamps_ok(fields="fields", ts_pos="ts_pos") -> Column:
 
 def record_valid(fields="fields") -> Column:
     """Validity of a record joined to its source's spec row."""
-    return field_count_ok() & required_ok(fields) & timestamps_ok(fields)
+    return field_count_ok() & required_ok(fields) & timestamps_ok(fields) & values_ok(fields)
 
 
-def layout_valid(n_cols: int, required_pos: list[int], ts_pos: list[int], fields="fields",
-                 field_count="field_count") -> Column:
+def layout_valid(n_cols: int, required_pos: list[int], ts_pos: list[int], value_types: dict[int, str],
+                 fields="fields", field_count="field_count") -> Column:
     """The same rule for one layout known when the plan is built.
 
     The positions are unrolled into plain column expressions instead of
@@ -59,7 +89,7 @@ def layout_valid(n_cols: int, required_pos: list[int], ts_pos: list[int], fields
     cond = F.col(field_count) == F.lit(n_cols)
     for p in required_pos:
         cond = cond & bind_field(fields, p).isNotNull()
-    for p in ts_pos:
+    for p, sql_type in {**dict.fromkeys(ts_pos, "timestamp"), **value_types}.items():
         v = bind_field(fields, p)
-        cond = cond & (v.isNull() | parse_instant(v).isNotNull())
+        cond = cond & (v.isNull() | read_value(v, sql_type).isNotNull())
     return cond

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.config import SPEC_SCHEMA, FieldSpec, SourceSpec, spec_frame, spec_row
+from landfall.config import SPEC_SCHEMA, FieldSpec, SourceSpec, spec_frame, spec_row, spark_type
 from landfall.functions.timestamps import parse_instant
-from landfall.functions.validity import bind_field, layout_valid, record_valid
+from landfall.functions.validity import bind_field, layout_valid, read_value, record_valid
 from landfall.sources.landing import select_objects
 
 
@@ -92,12 +92,17 @@ COMMENT_SPEC = SourceSpec(
 )
 
 
+def _literal(value) -> Column:
+    return F.create_map(*(F.lit(x) for pair in value.items() for x in pair)) if isinstance(value, dict) else F.lit(value)
+
+
 def spec_columns(spec: SourceSpec) -> list[Column]:
     """The spec-table columns of one source as literals, for a single-layout input."""
     row = spec_row(spec)
     names = [f.name for f in SPEC_SCHEMA.fields]
-    keep = ("n_cols", "column_names", "required_pos", "ts_pos", "time_pos")
-    return [F.lit(v).cast(SPEC_SCHEMA[n].dataType).alias(n) for n, v in zip(names, row) if n in keep]
+    keep = ("n_cols", "column_names", "required_pos", "ts_pos", "time_pos", "value_types")
+    values = {n: _literal(v).cast(SPEC_SCHEMA[n].dataType).alias(n) for n, v in zip(names, row)}
+    return [values[n] for n in names if n in keep]
 
 
 def validate_rows(records: DataFrame, spec: SourceSpec) -> DataFrame:
@@ -105,7 +110,7 @@ def validate_rows(records: DataFrame, spec: SourceSpec) -> DataFrame:
     row = dict(zip([f.name for f in SPEC_SCHEMA.fields], spec_row(spec)))
     return (
         records.select("*", *spec_columns(spec))
-        .withColumn("valid", layout_valid(row["n_cols"], row["required_pos"], row["ts_pos"]))
+        .withColumn("valid", layout_valid(row["n_cols"], row["required_pos"], row["ts_pos"], row["value_types"]))
         .withColumn("event_ts", event_time())
     )
 
@@ -120,10 +125,10 @@ def named(spec: SourceSpec, fields: str = "fields") -> list[Column]:
 
 
 def typed(spec: SourceSpec, fields: str = "fields") -> list[Column]:
-    """The schema's columns in table order, TIMESTAMP fields read as instants."""
+    """The schema's columns in table order, read as the types that the schema declares."""
     pos = {k: i for i, k in enumerate(spec.column_order, start=1)}
     out = []
     for f in spec.fields:
         raw = bind_field(fields, pos[f.key]) if f.key in pos else F.lit(None).cast("string")
-        out.append((parse_instant(raw) if f.is_timestamp else raw).alias(f.name))
+        out.append(read_value(raw, spark_type(f.type)).alias(f.name))
     return out

@@ -32,7 +32,7 @@ from landfall.functions.timestamps import batch_id, interval_start, to_instant
 from landfall.operators.latest import latest_per_key, merge_by_key
 from landfall.operators.records import validate_rows, named, typed
 from landfall.sinks import TableInfo, Warehouse, table_info
-from landfall.sources.landing import manifest, scan_csv
+from landfall.sources.landing import hidden_folders, manifest, scan_csv
 
 log = logging.getLogger(__name__)
 
@@ -68,11 +68,11 @@ def scan_lines(spark: SparkSession, root: str, spec: SourceSpec, inventory: Data
     file's modification time (the same interval: bounds are whole
     milliseconds).
     """
-    lines = scan_csv(spark, root, spec, start, end, line_numbers=objects)
+    man = manifest(spark, inventory, spec, start, end)
+    lines = scan_csv(spark, root, spec, start, end, line_numbers=objects, also=hidden_folders(man, spec))
     if not objects:
         return validate_rows(lines.withColumn("updated_at", F.col("file_time")), spec)
-    man = manifest(spark, inventory, spec, start, end).select("object_id", "object_name", "updated_at")
-    return validate_rows(lines.join(man, "object_name"), spec)
+    return validate_rows(lines.join(man.select("object_id", "object_name", "updated_at"), "object_name"), spec)
 
 
 def with_batch(df: DataFrame, spec: SourceSpec, time_col: str = "updated_at", anchor_us: int = 0) -> DataFrame:
@@ -279,13 +279,18 @@ def backfill_append(spark: SparkSession, spec: SourceSpec, root: str, inventory:
         good = summary.where("status = 'loaded'").select(F.col("interval_start").alias(INGESTION_TS))
         rows = load_rows(lines.join(F.broadcast(good), INGESTION_TS, "left_semi"), spec)
         warehouse.write_batches(info, rows)
-        for r in summary.where("status = 'loaded' AND rows = 0").select("interval_start").collect():
-            warehouse.clear_batch(info, r["interval_start"])
+        for r in summary.where("status = 'loaded' AND rows = 0").select(F.unix_micros("interval_start").alias("start")).collect():
+            warehouse.clear_batch(info, r["start"])
         return summary
     finally:
         lines.unpersist()
 
 
+def run_span(runs: DataFrame) -> tuple[int | None, int | None]:
+    """The first start and last end of the runs' intervals, in microseconds; nulls without runs."""
+    return tuple(runs.agg(F.unix_micros(F.min("interval_start")), F.unix_micros(F.max("interval_end"))).first())
+
+
 def run_order(runs: DataFrame) -> DataFrame:
     """Runs numbered per source in queue order (queued_at, then run_id).
 
@@ -306,11 +311,11 @@ def replay_append(spark: SparkSession, spec: SourceSpec, root: str, inventory: D
     Returns the per-run outcome.
     """
     mine = runs.where(F.col("source_key") == spec.key)
-    bounds = mine.agg(F.min("interval_start").alias("s"), F.max("interval_end").alias("e")).first()
-    if bounds["s"] is None:
+    start, end = run_span(mine)
+    if start is None:
         return mine.select("run_id", "interval_start").withColumn("status", F.lit("no_files"))
     intervals = mine.select("interval_start").distinct()
-    summary = backfill_append(spark, spec, root, inventory, warehouse, bounds["s"], bounds["e"], only=intervals)
+    summary = backfill_append(spark, spec, root, inventory, warehouse, start, end, only=intervals)
     return mine.join(summary, "interval_start", "left").select(
         "run_id", "interval_start", F.coalesce("files", F.lit(0)).alias("files"),
         F.coalesce("status", F.lit("no_files")).alias("status"),
@@ -348,13 +353,13 @@ def replay_upsert(spark: SparkSession, spec: SourceSpec, root: str, inventory: D
     mine = run_order(runs.where(F.col("source_key") == spec.key))
     if upto_seq is not None:
         mine = mine.where(F.col("run_seq") <= upto_seq)
-    bounds = mine.agg(F.min("interval_start").alias("s"), F.max("interval_end").alias("e")).first()
+    start, end = run_span(mine)
     keys = [spec.field_for(k).name for k in spec.keys]
     cols = list(target_info(spec).columns)
-    if bounds["s"] is None:
+    if start is None:
         empty = mine.select("run_id", "interval_start").withColumn("status", F.lit("no_files"))
         return target, empty, None
-    kept, summary = interval_batches(spark, spec, root, inventory, bounds["s"], bounds["e"])
+    kept, summary = interval_batches(spark, spec, root, inventory, start, end)
     per_run = mine.join(summary, "interval_start", "left").select(
         "run_id", "run_seq", "interval_start",
         F.when(F.col("files").isNull(), "no_files").when(F.col("invalid_rows") > 0, "failed")

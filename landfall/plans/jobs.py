@@ -28,6 +28,7 @@ from landfall.plans.ingest import (
     ingest_sources,
     ingest_upsert,
     load_rows,
+    run_span,
     provision,
     replay_append,
     replay_upsert,
@@ -177,9 +178,9 @@ def backfill_missed_intervals(spark: SparkSession, tables_dir: str, landing_root
     files = with_batch(manifest(spark, inv, spec), spec).select(F.col(INGESTION_TS).alias("interval_start")).distinct()
     ran = runs.where(F.col("source_key") == spec.key).select("interval_start").distinct()
     missed = files.join(ran, "interval_start", "left_anti")
-    bounds = missed.agg(F.min("interval_start").alias("s"), F.max("interval_start").alias("e")).first()
-    if bounds["s"] is not None:
-        backfill_append(spark, spec, landing_root, inv, wh, bounds["s"], to_instant(bounds["e"]) + _step(spec), only=missed)
+    first, last = missed.agg(F.unix_micros(F.min("interval_start")), F.unix_micros(F.max("interval_start"))).first()
+    if first is not None:
+        backfill_append(spark, spec, landing_root, inv, wh, first, to_instant(last) + _step(spec), only=missed)
     return wh.read(target_info(spec))
 
 
@@ -245,8 +246,8 @@ def stage_interval_batch(spark: SparkSession, tables_dir: str, landing_root: str
     specs, inv, wh = _setup(spark, tables_dir, warehouse)
     spec = specs[source_key]
     runs = tb.runs(spark, tables_dir).where(F.col("source_key") == source_key)
-    bounds = runs.agg(F.min("interval_start").alias("s"), F.max("interval_end").alias("e")).first()
-    lines = with_batch(scan_lines(spark, landing_root, spec, inv, bounds["s"], bounds["e"], objects=False), spec)
+    start, end = run_span(runs)
+    lines = with_batch(scan_lines(spark, landing_root, spec, inv, start, end, objects=False), spec)
     lines = lines.join(runs.select(F.col("interval_start").alias(INGESTION_TS)).distinct(), INGESTION_TS, "left_semi")
     path = f"{wh.root}/_staging/{spec.dst_table}"
     stage_intervals(lines, spec, path)
@@ -258,8 +259,8 @@ def stamp_ingestion_time(spark: SparkSession, tables_dir: str, landing_root: str
     specs, inv, _ = _setup(spark, tables_dir, None)
     spec = specs[source_key]
     runs = tb.runs(spark, tables_dir).where(F.col("source_key") == source_key)
-    bounds = runs.agg(F.min("interval_start").alias("s"), F.max("interval_end").alias("e")).first()
-    lines = with_batch(scan_lines(spark, landing_root, spec, inv, bounds["s"], bounds["e"]), spec)
+    start, end = run_span(runs)
+    lines = with_batch(scan_lines(spark, landing_root, spec, inv, start, end), spec)
     return lines.select("object_id", "row_no", F.col(INGESTION_TS).alias("interval_start")).join(
         runs.select("run_id", "interval_start", "queued_at"), "interval_start"
     ).select("run_id", "object_id", "row_no", F.col("interval_start").alias(INGESTION_TS), "queued_at")
@@ -297,9 +298,8 @@ def delete_ingestion_batch(spark: SparkSession, tables_dir: str, landing_root: s
     """Remove exactly the rows stamped ``ts``, touching only that day's batch partition."""
     spec, wh, info = _load_table(spark, tables_dir, landing_root, source_key, start, end, None)
     if ts is None:
-        first = wh.read(info).where(F.col(INGESTION_TS) >= F.lit(to_instant(default_after))).agg(
-            F.min(INGESTION_TS).alias("t")).first()["t"]
-        ts = first
+        later = wh.read(info).where(F.col(INGESTION_TS) >= F.lit(to_instant(default_after)))
+        ts = later.agg(F.unix_micros(F.min(INGESTION_TS)).alias("t")).first()["t"]
     if ts is not None:
         wh.clear_batch(info, ts)
     return wh.read(info)

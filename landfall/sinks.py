@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landfall.config import INGESTION_TS, SourceSpec, TableSpec
+from landfall.config import INGESTION_TS, SourceSpec, TableSpec, spark_type
 from landfall.functions.timestamps import batch_id, batch_id_text, to_instant
 
 P_DATE = "p_date"
@@ -40,6 +40,7 @@ BATCH_ID = "batch_id"
 RESERVED = (P_DATE, BATCH_ID)
 META = "_table.json"
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
+_MARKED = re.compile(r"__u[0-9a-f]+$")
 _VERSION = re.compile(r"^v(\d{6})$")
 
 
@@ -49,14 +50,14 @@ def quote(name: str) -> str:
     return f"`{name}`"
 
 
-def spark_type(type_name: str) -> str:
-    """Spark SQL type of a schema ``type``."""
-    t = str(type_name).upper()
-    return {
-        "STRING": "string", "TIMESTAMP": "timestamp", "INTEGER": "bigint", "INT64": "bigint", "LONG": "bigint",
-        "FLOAT": "double", "FLOAT64": "double", "DOUBLE": "double", "BOOLEAN": "boolean", "BOOL": "boolean",
-        "DATE": "date", "NUMERIC": "decimal(38,9)",
-    }.get(t, "string")
+def catalog_name(name: str) -> str:
+    """The name in Spark's catalog, which ignores case, of a dataset or table whose name doesn't.
+
+    A name with capitals is written small and ends in ``__u`` and their
+    positions as a hexadecimal bit mask; so does a name that looks like one.
+    """
+    capitals = sum(1 << i for i, c in enumerate(name) if c.isupper())
+    return f"{name.lower()}__u{capitals:x}" if capitals or _MARKED.search(name) else name
 
 
 @dataclass(frozen=True)
@@ -174,10 +175,10 @@ class Warehouse:
     # ------------------------------------------------------------ names
 
     def db(self, dataset: str) -> str:
-        return quote(f"{self.prefix}{dataset}")
+        return quote(catalog_name(f"{self.prefix}{dataset}"))
 
     def qualified(self, dataset: str, name: str) -> str:
-        return f"{self.db(dataset)}.{quote(name)}"
+        return f"{self.db(dataset)}.{quote(catalog_name(name))}"
 
     def dataset_path(self, dataset: str) -> str:
         return f"{self.root}/{dataset}"
@@ -229,7 +230,7 @@ class Warehouse:
     def _register(self, info: TableInfo) -> None:
         name = self.qualified(info.dataset, info.name)
         path = self.table_path(info.dataset, info.name)
-        if self.spark.catalog.tableExists(f"{self.prefix}{info.dataset}.{info.name}"):
+        if self.spark.catalog.tableExists(self.qualified(info.dataset, info.name)):
             return
         if info.keyed:
             location = f"{path}/v{self._current_version(path):06d}"
@@ -247,12 +248,12 @@ class Warehouse:
         """The table's declared columns (partition helpers hidden)."""
         self._register(info)
         self.spark.sql(f"REFRESH TABLE {self.qualified(info.dataset, info.name)}")
-        return self.spark.table(f"{self.prefix}{info.dataset}.{info.name}").select(*info.columns)
+        return self.spark.table(self.qualified(info.dataset, info.name)).select(*info.columns)
 
     def read_with_partitions(self, info: TableInfo) -> DataFrame:
         self._register(info)
         self.spark.sql(f"REFRESH TABLE {self.qualified(info.dataset, info.name)}")
-        return self.spark.table(f"{self.prefix}{info.dataset}.{info.name}")
+        return self.spark.table(self.qualified(info.dataset, info.name))
 
     # ------------------------------------------------------------ load tables
 
@@ -276,7 +277,7 @@ class Warehouse:
         # One writer per batch partition keeps one file per batch; AQE still
         # splits a batch whose rows would overload one task.
         out = out.hint("rebalance", P_DATE, BATCH_ID)
-        out.write.insertInto(f"{self.prefix}{info.dataset}.{info.name}", overwrite=True)
+        out.write.insertInto(self.qualified(info.dataset, info.name), overwrite=True)
 
     def clear_batch(self, info: TableInfo, ts) -> None:
         """Remove every row stamped ``ts`` (only its day's batch partition is touched).
@@ -300,7 +301,7 @@ class Warehouse:
         self._dynamic()
         out = rows.select(*info.columns, F.to_date(F.col(info.partition_column)).alias(P_DATE))
         out = out.hint("rebalance", P_DATE)
-        out.write.insertInto(f"{self.prefix}{info.dataset}.{info.name}", overwrite=True)
+        out.write.insertInto(self.qualified(info.dataset, info.name), overwrite=True)
 
     # ------------------------------------------------------------ whole-table versions
 

@@ -23,6 +23,7 @@ with their true field count so that validation can reject them.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,6 +41,9 @@ CORRUPT = "_corrupt_record"
 # A quoted CSV value with doubled inner quotes; possessive to bound backtracking.
 QUOTED_VALUE = r'"(?:[^"]++|"")*+"'
 
+# A path up to its last folder that Spark's file listing takes for hidden.
+HIDDEN_FOLDER = r"^(?:.*/)?(?:\.[^/]*|_(?!metadata|common_metadata)[^/=]*)/"
+
 
 def hidden(name: Column) -> Column:
     return F.substring_index(name, "/", -1).rlike(r"^[._]")
@@ -135,6 +139,25 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
 
 
+def hidden_folders(objects: DataFrame, spec: SourceSpec) -> list[str]:
+    """Folders of the source's objects that a folder listing passes over.
+
+    Spark's listing leaves out folders named ``_x`` or ``.x``, though only an
+    object's own name can hide it. Each such folder below the one that the
+    source is read from is returned once, down to the last hidden part.
+    """
+    folder = _folder(spec)
+    below = F.col("object_name").substr(len(folder) + 1, 1 << 30)
+    deepest = F.regexp_extract(below, HIDDEN_FOLDER, 0)
+    return [folder + r["hidden"] for r in objects.select(deepest.alias("hidden")).where("hidden != ''").distinct().collect()]
+
+
+def _folder(spec: SourceSpec) -> str:
+    """The folder that holds the source's prefix, empty or ending in a slash."""
+    prefix = spec.prefix or ""
+    return prefix[: prefix.rfind("/") + 1]
+
+
 def _finish(raw: DataFrame, root: str, bucket: str, n: int, prefix: str | None, csv_only: bool,
             start=None, end=None, line_numbers: bool = True) -> DataFrame:
     name = object_name_of(F.col("_metadata.file_path"), root, bucket)
@@ -173,11 +196,13 @@ def scan_csv(
     start: datetime | None = None,
     end: datetime | None = None,
     line_numbers: bool = True,
+    also: Sequence[str] = (),
 ) -> DataFrame:
     """Read a source's landing files under ``root/<bucket>/``.
 
     Returns ``object_name, file_time, row_no, fields, field_count``. Only the
-    folder that holds the prefix is listed, and the selection rule and the
+    folder that holds the prefix is listed, with the folders ``also`` that
+    this listing would pass over (:func:`hidden_folders`), and the selection rule and the
     interval bounds are applied to the scan's ``_metadata`` so that files
     outside them are never opened. ``row_no`` is the 1-based line number
     after the header (a quoted line break does not start a line); files are
@@ -186,12 +211,9 @@ def scan_csv(
     no shuffle is needed.
     """
     n = max(len(spec.column_order), 1)
-    prefix = spec.prefix or ""
-    folder = prefix.rsplit("/", 1)[0] if "/" in prefix else ""
     base = f"{root.rstrip('/')}/{spec.bucket}"
-    location = f"{base}/{folder}" if folder else base
-    raw = _reader(spark, n).csv(location)
-    return _finish(raw, root, spec.bucket, n, prefix, spec.csv_only, start, end, line_numbers)
+    raw = _reader(spark, n).csv([f"{base}/{_folder(spec)}".rstrip("/"), *(escape_glob(f"{base}/{x}".rstrip("/")) for x in also)])
+    return _finish(raw, root, spec.bucket, n, spec.prefix or "", spec.csv_only, start, end, line_numbers)
 
 
 def read_objects(spark: SparkSession, root: str, bucket: str, names: list[str], n_cols: int) -> DataFrame:

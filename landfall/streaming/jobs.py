@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.config import INGESTION_TS, SourceSpec, read_specs, spec_frame
-from landfall.functions.timestamps import batch_id, interval_start
+from landfall.functions.timestamps import batch_id, interval_start, to_instant
 from landfall.operators.latest import latest_per_key, merge_by_key
 from landfall.plans.ingest import file_order
 from landfall.operators.records import bound, source_records, sources_with_mode, typed
@@ -183,19 +183,20 @@ def stream_append(spark: SparkSession, spec: SourceSpec, root: str, feed_dir: st
         all_lines = (spark.read.parquet(staging).where(F.col("day").isin(days))
                      .where(F.col("batch_id").isin([r["batch_id"] for r in touched]))).persist()
         try:
-            status = all_lines.groupBy(INGESTION_TS).agg(F.count_if(~F.col("valid")).alias("invalid_rows")).collect()
+            status = all_lines.groupBy(F.unix_micros(INGESTION_TS).alias("start")).agg(
+                F.count_if(~F.col("valid")).alias("invalid_rows")).collect()
             bad = [r for r in status if r["invalid_rows"] > 0]
-            good = [r[INGESTION_TS] for r in status if r["invalid_rows"] == 0]
-            rows = all_lines.where(F.col(INGESTION_TS).isin(good)) if good else None
+            good = [r["start"] for r in status if r["invalid_rows"] == 0]
+            rows = all_lines.where(F.unix_micros(INGESTION_TS).isin(good)) if good else None
             if rows is not None:
                 warehouse.write_batches(info, rows.select(*typed(spec), INGESTION_TS))
         finally:
             all_lines.unpersist()
         for r in bad:
-            warehouse.clear_batch(info, r[INGESTION_TS])
+            warehouse.clear_batch(info, r["start"])
         if bad and not rejected.committed(epoch):
             prev = rejected.before(epoch)
-            new = spark.createDataFrame([(r[INGESTION_TS], int(r["invalid_rows"])) for r in bad], rejected.schema)
+            new = spark.createDataFrame([(to_instant(r["start"]), int(r["invalid_rows"])) for r in bad], rejected.schema)
             merged = prev.join(new.select("interval_start"), "interval_start", "left_anti").unionByName(new)
             rejected.commit(epoch, merged)
 

@@ -117,7 +117,7 @@ def test_unrolled_validity_equals_rule_arrays(spark, odd, feed):
     spec = CHAT_SPEC if feed == "chat" else COMMENT_SPEC
     recs = (tb.chat_records if feed == "chat" else tb.comment_records)(spark, odd)
     row = dict(zip(SPEC_SCHEMA.fieldNames(), spec_row(spec)))
-    unrolled = layout_valid(row["n_cols"], row["required_pos"], row["ts_pos"])
+    unrolled = layout_valid(row["n_cols"], row["required_pos"], row["ts_pos"], row["value_types"])
     got = recs.select("*", *spec_columns(spec)).select(record_valid().alias("a"), unrolled.alias("b"))
     assert got.where(~F.col("a").eqNullSafe(F.col("b"))).count() == 0
     assert got.where("a").count() > 0 and got.where("NOT a").count() > 0
