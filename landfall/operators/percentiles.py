@@ -5,8 +5,8 @@ k = ceil(p * n). Sorting each group in one task would not survive a group
 holding a third of all rows, and an in-memory frequency map grows with the
 number of distinct values. Here a first pass counts values per coarse bucket
 (a grouped aggregate that combines map-side), cumulative bucket counts locate
-the bucket holding rank k, and only the rows of those few buckets are ranked
-exactly.
+the bucket holding rank k, and only in those few buckets are the distinct
+values counted and their counts added up in order.
 """
 
 from __future__ import annotations
@@ -38,9 +38,10 @@ def exact_percentiles(df: DataFrame, group: str, value: str, quantiles: Sequence
         (F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_c") < F.col("_k"))
     ).select("_g", "_n", "_qi", "_b", (F.col("_k") - (F.col("_cum") - F.col("_c"))).alias("_r"))
     picked_buckets = located.select("_g", "_b").distinct()
-    rows = v.join(picked_buckets, ["_g", "_b"])
-    ranked = rows.withColumn("_r", F.row_number().over(Window.partitionBy("_g", "_b").orderBy("_v")))
-    answers = located.join(ranked, ["_g", "_b", "_r"]).select("_g", "_n", "_qi", "_v")
+    values = v.join(picked_buckets, ["_g", "_b"]).groupBy("_g", "_b", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    upto = F.sum("_c").over(Window.partitionBy("_g", "_b").orderBy("_v"))
+    values = values.withColumn("_cum", upto)
+    answers = located.join(values, ["_g", "_b"]).where("_r <= _cum AND _r > _cum - _c").select("_g", "_n", "_qi", "_v")
     out = answers.groupBy("_g", "_n").pivot("_qi", list(range(len(quantiles)))).agg(F.first("_v"))
     return out.select(
         F.col("_g").alias(group), F.col("_n").alias("rows"),

@@ -3,11 +3,11 @@
 A session is a run of a user's events in which each event comes at most
 ``gap`` after the previous one. A plain window over ``user_id`` would sort
 every event of a user in one task, which fails for an account that sends a
-large share of all traffic. Instead the events are cut into fixed time
-chunks per user: sessions are found inside each (user, chunk) in parallel,
-and only the per-chunk session summaries, whose number is bounded by the time
-span divided by the gap rather than by the data volume, are stitched across
-chunk borders per user.
+large share of all traffic. Instead time is cut into chunks as long as the
+gap. A user's events in one chunk always belong to one session, so a grouped
+aggregate, which combines map-side, turns them into one row. Only these rows,
+whose number per user is bounded by the time span divided by the gap, are
+stitched across chunk borders.
 """
 
 from __future__ import annotations
@@ -17,27 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-def sessionize(events: DataFrame, user: str, ts: str, weight: str | None = None, gap_us: int = 30 * 60 * 1_000_000,
-               chunk_us: int = 3600 * 1_000_000) -> DataFrame:
+def sessionize(events: DataFrame, user: str, ts: str, weight: str | None = None, gap_us: int = 30 * 60 * 1_000_000) -> DataFrame:
     """``user, session_start, session_end, events`` for each session.
 
     ``events`` holds one row per event; ``weight`` (default 1) is added up as
-    the session's size, which lets callers pre-aggregate events that share an
-    instant. A gap of exactly ``gap_us`` stays in the same session.
+    the session's size. A gap of exactly ``gap_us`` stays in the same session.
     """
     w_col = F.col(weight) if weight else F.lit(1).cast("long")
     e = events.select(F.col(user).alias("_u"), F.col(ts).alias("_t"), w_col.alias("_w"))
-    e = e.groupBy("_u", "_t").agg(F.sum("_w").alias("_w"))
-    e = e.withColumn("_chunk", F.floor(F.unix_micros("_t") / F.lit(chunk_us)))
-
-    # Sessions inside each (user, chunk).
-    wc = Window.partitionBy("_u", "_chunk").orderBy("_t")
-    prev = F.lag("_t").over(wc)
-    starts = F.when(prev.isNull() | ((F.unix_micros("_t") - F.unix_micros(prev)) > gap_us), 1).otherwise(0)
-    local = e.withColumn("_new", starts).withColumn("_sid", F.sum("_new").over(wc))
-    parts = local.groupBy("_u", "_chunk", "_sid").agg(
-        F.min("_t").alias("_s"), F.max("_t").alias("_e"), F.sum("_w").alias("_n")
-    )
+    chunk = F.floor(F.unix_micros("_t") / F.lit(max(gap_us, 1)))
+    parts = e.groupBy("_u", chunk.alias("_chunk")).agg(F.min("_t").alias("_s"), F.max("_t").alias("_e"), F.sum("_w").alias("_n"))
 
     # Stitch the per-chunk sessions of each user.
     wu = Window.partitionBy("_u").orderBy("_s")

@@ -277,7 +277,7 @@ def backfill_append(spark: SparkSession, spec: SourceSpec, root: str, inventory:
             "status", F.when(F.col("invalid_rows") > 0, "failed").otherwise("loaded")
         ).persist()
         good = summary.where("status = 'loaded'").select(F.col("interval_start").alias(INGESTION_TS))
-        rows = load_rows(lines.join(F.broadcast(good), INGESTION_TS, "left_semi"), spec)
+        rows = load_rows(lines.join(good, INGESTION_TS, "left_semi"), spec)
         warehouse.write_batches(info, rows)
         for r in summary.where("status = 'loaded' AND rows = 0").select(F.unix_micros("interval_start").alias("start")).collect():
             warehouse.clear_batch(info, r["start"])
@@ -334,7 +334,7 @@ def interval_batches(spark: SparkSession, spec: SourceSpec, root: str, inventory
     lines = with_batch(scan_lines(spark, root, spec, inventory, start, end, objects=False), spec, anchor_us=anchor_us)
     summary = interval_summary(lines, files)
     good = summary.where("invalid_rows = 0").select(F.col("interval_start").alias(INGESTION_TS))
-    typed_lines = lines.join(F.broadcast(good), INGESTION_TS, "left_semi").select(*typed(spec), INGESTION_TS)
+    typed_lines = lines.join(good, INGESTION_TS, "left_semi").select(*typed(spec), INGESTION_TS)
     keys, payload = upsert_order(spec)
     kept = latest_per_key(typed_lines, [INGESTION_TS, *keys], payload, payload)
     return kept, summary

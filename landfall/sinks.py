@@ -68,6 +68,8 @@ class TableInfo:
     columns: tuple[str, ...]
     types: tuple[str, ...]
     partition_column: str | None
+    #: Timestamp columns that are stored after the others for later merges, and not read back.
+    stored_only: tuple[str, ...] = ()
 
     @property
     def keyed(self) -> bool:
@@ -75,7 +77,8 @@ class TableInfo:
         return self.type in ("daily", "latest") or self.partition_column is None
 
     def ddl_columns(self) -> str:
-        return ", ".join(f"{quote(c)} {t}" for c, t in zip(self.columns, self.types))
+        stored_only = [f"{quote(c)} timestamp" for c in self.stored_only]
+        return ", ".join([f"{quote(c)} {t}" for c, t in zip(self.columns, self.types)] + stored_only)
 
 
 def table_info(spec: SourceSpec, table: TableSpec) -> TableInfo:
@@ -88,7 +91,8 @@ def table_info(spec: SourceSpec, table: TableSpec) -> TableInfo:
     for c in cols:
         if c in RESERVED:
             raise ValueError(f"column name {c} is reserved for partitioning")
-    return TableInfo(table.dataset, table.name, table.type, tuple(cols), tuple(types), table.partition_column)
+    return TableInfo(table.dataset, table.name, table.type, tuple(cols), tuple(types), table.partition_column,
+                     (INGESTION_TS,) if table.type == "history" else ())
 
 
 class Files:
@@ -299,7 +303,7 @@ class Warehouse:
     def write_days(self, info: TableInfo, rows: DataFrame) -> None:
         """Replace the ``p_date`` partitions present in ``rows`` (day of the partition field)."""
         self._dynamic()
-        out = rows.select(*info.columns, F.to_date(F.col(info.partition_column)).alias(P_DATE))
+        out = rows.select(*info.columns, *info.stored_only, F.to_date(F.col(info.partition_column)).alias(P_DATE))
         out = out.hint("rebalance", P_DATE)
         out.write.insertInto(self.qualified(info.dataset, info.name), overwrite=True)
 

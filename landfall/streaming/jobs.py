@@ -260,7 +260,7 @@ def stream_upsert(spark: SparkSession, spec: SourceSpec, root: str, feed_dir: st
         status = all_staged.groupBy(INGESTION_TS).agg(F.count_if(~F.col("valid")).alias("_bad"))
         good = status.where("_bad = 0").select(INGESTION_TS)
         touched_keys = all_staged.where(F.col("batch_id").isin(touched)).select(*keys).distinct()
-        cand = all_staged.join(F.broadcast(good), INGESTION_TS, "left_semi").join(touched_keys, keys, "left_semi")
+        cand = all_staged.join(good, INGESTION_TS, "left_semi").join(touched_keys, keys, "left_semi")
         payload = [INGESTION_TS, order, *rest]
         decided = latest_per_key(cand.select(*keys, *payload), keys, payload, payload)
         prev = winners.before(epoch)

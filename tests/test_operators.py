@@ -42,8 +42,7 @@ def test_sessions_match_brute_force(spark):
                              dt.timedelta(minutes=rng.randint(1, 90)), dt.timedelta(hours=5)])
             events.append((u, t))
     df = spark.createDataFrame(events, "user_id string, ts timestamp")
-    # Small chunks force sessions to be stitched across chunk borders.
-    got = sessionize(df, "user_id", "ts", gap_us=30 * 60 * 1_000_000, chunk_us=10 * 60 * 1_000_000).collect()
+    got = sessionize(df, "user_id", "ts", gap_us=30 * 60 * 1_000_000).collect()
     assert Counter((r["user_id"], r["session_start"], r["session_end"], r["events"]) for r in got) == brute_sessions(events)
 
 
