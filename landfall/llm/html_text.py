@@ -29,6 +29,8 @@ BLOCKS = set(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hr"
     " html li main ol p pre section summary table tbody tfoot thead tr ul".split()
 ) | DROPPED
+#: What can be a site's template inside a marked article too.
+BOXES = set("div section aside ul ol dl table figure details fieldset".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style title textarea noscript template iframe svg".split())
 IN_HEAD = set("title meta link style script base noscript template".split())
@@ -155,13 +157,11 @@ def page_templates(pages: DataFrame) -> DataFrame:
 
     Paragraphs and headings inside a marked article are text that sites quote
     again, never templates. Pages with the same main text count once, so that
-    copies of an article don't make a template of it.
+    copies of an article don't make a template of it. An element counts by
+    itself also where it is all that its parent holds, as other pages may have
+    it in another place.
     """
 
-    def alone(page: Page, i: int) -> bool:
-        """Whether an element is all that its parent holds, and so goes with it."""
-        return page.content[page.parents[i]] == [i]
-
     def make():
         def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
             found = []
@@ -169,7 +169,7 @@ def page_templates(pages: DataFrame) -> DataFrame:
                 page = Page(source or "")
                 inside, holds = page.main()
                 text = xxhash.xxh3_64_intdigest(page.text()) >> 1
-                boxes = {h for i, h in enumerate(page.hashes()) if not holds[i] and page.content[i] and (not inside[i] or page.tags[i] in {"div", "section", "aside"}) and not (alone(page, i) and not holds[page.parents[i]])}
+                boxes = {h for i, h in enumerate(page.hashes()) if not holds[i] and page.content[i] and (not inside[i] or page.tags[i] in BOXES)}
                 found += [(row, site, text, h) for h in boxes]
             columns = list(zip(*found, strict=True)) or [()] * 4
             return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["row", "site", "text", "element"])
@@ -179,6 +179,9 @@ def page_templates(pages: DataFrame) -> DataFrame:
     pages = pages.select(_row(), F.xxhash64(_host("url")).alias("site"), "html")
     elements = kept_table(map_slices(pages, "row bigint, site bigint, text bigint, element bigint", make), "elements")
     sites = elements.select("site", "text").distinct().groupBy("site").agg(F.count("*").alias("texts"))
+    # Most elements are on a single page; they go before the others are counted by text.
+    often = elements.groupBy("site", "element").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES)
+    elements = kept_table(elements.join(often, ["site", "element"], "left_semi"), "recurring")
     counts = elements.select("site", "element", "text").distinct().groupBy("site", "element").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES)
     templates = counts.join(sites, "site").where(F.col("n") >= F.col("texts") * LEAST_SHARE).select("site", "element")
     return elements.join(templates, ["site", "element"]).groupBy("row").agg(F.collect_set("element").alias("templates"))

@@ -176,6 +176,23 @@ def test_site_templates_go_without_marks(spark):
     assert got == {i: f"Story {i} of the day" for i in range(9)} | {9: "", 10: "Join our readers"}
 
 
+@pytest.mark.parametrize("notice", [
+    "<ul><li><div>Join our readers</div><li>Point {0}</ul>", "<blockquote><div>Join our readers</div></blockquote>Point {0}",
+    "<ul><li>Join our readers</ul>Point {0}", "<table><tr><td>Join our readers</table>Point {0}", "<figure>Join our readers</figure>Point {0}",
+])
+def test_templates_inside_an_article(spark, notice):
+    rows = [(i, f"http://a.example/{i}", f"<article><p>Story {i}</p>{notice.format(i)}</article>") for i in range(9)]
+    got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert got == {i: f"Story {i}\n\nPoint {i}" for i in range(9)}
+
+
+def test_a_template_in_other_places_is_one(spark):
+    places = ("<section>{}</section>", "<li>{}</li>", "<div>{}</div>")
+    rows = [(i, f"http://a.example/{i}", f"<article><p>Story {i}</p>{places[i % 3].format('<div>Join our readers</div>')}</article>") for i in range(9)]
+    got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert got == {i: f"Story {i}" for i in range(9)}
+
+
 def test_licences():
     model = licences.train()
     for family, notices in licences.NOTICES.items():
