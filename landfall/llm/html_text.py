@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from landfall.llm.text import kept_table, map_slices, table
 
-#: An element is a site's template if so many pages with different main text have it, and so large a share of them.
+#: An element is a template of a site or folder if so many of its pages with different main text have it, and so large a share of them.
 LEAST_PAGES, LEAST_SHARE = 5, 0.02
+#: A box on so many pages is a template however large the site. Words, cells and paragraphs recur by chance on large ones.
+MANY_PAGES = 20
 
 MAIN = {"article", "main"}
 #: Elements that are never text to read.
@@ -148,6 +150,13 @@ def _host(url: str) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
 
 
+def _parts(url: str) -> Column:
+    """The site of an address and every folder that leads to its page, as numbers."""
+    path = F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*/([^?#]*)/", 1)
+    folders = F.filter(F.split(F.coalesce(path, F.lit("")), "/"), lambda x: x != "")
+    return F.transform(F.sequence(F.lit(0), F.size(folders)), lambda n: F.xxhash64(_host(url), F.array_join(F.slice(folders, 1, n), "/")))
+
+
 def _row() -> Column:
     return F.xxhash64("page_id", "url", "html").alias("row")
 
@@ -155,36 +164,43 @@ def _row() -> Column:
 def page_templates(pages: DataFrame) -> DataFrame:
     """The elements of each page that recur on its site: ``row`` and ``templates``, their hashes.
 
-    Paragraphs and headings inside a marked article are text that sites quote
-    again, never templates. Pages with the same main text count once, so that
-    copies of an article don't make a template of it. An element counts by
-    itself also where it is all that its parent holds, as other pages may have
-    it in another place.
+    They recur on the whole site or in a folder that leads to the page, such as
+    a section or a blog. Paragraphs and headings inside a marked article are
+    text that sites quote again, never templates. Pages with the same main text
+    count once, so that copies of an article don't make a template of it. An
+    element counts by itself also where it is all that its parent holds, as
+    other pages may have it in another place.
     """
 
     def make():
         def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
-            found = []
-            for row, site, source in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            at, found = [], []
+            for number, source in enumerate(batch.column(2).to_pylist()):
                 page = Page(source or "")
                 inside, holds = page.main()
                 text = xxhash.xxh3_64_intdigest(page.text()) >> 1
-                boxes = {h for i, h in enumerate(page.hashes()) if not holds[i] and page.content[i] and (not inside[i] or page.tags[i] in BOXES)}
-                found += [(row, site, text, h) for h in boxes]
-            columns = list(zip(*found, strict=True)) or [()] * 4
-            return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["row", "site", "text", "element"])
+                kinds = {h: page.tags[i] in BOXES for i, h in enumerate(page.hashes()) if not holds[i] and page.content[i] and (not inside[i] or page.tags[i] in BOXES)}
+                at += [number] * len(kinds)
+                found += [(text, h, box) for h, box in kinds.items()]
+            columns = list(zip(*found, strict=True)) or [()] * 3
+            own = [batch.column(i).take(pa.array(at, pa.int64())) for i in (0, 1)]
+            types = [pa.int64(), pa.int64(), pa.bool_()]
+            return pa.RecordBatch.from_arrays([*own, *(pa.array(x, t) for x, t in zip(columns, types, strict=True))], ["row", "parts", "text", "element", "box"])
 
         return apply
 
-    pages = pages.select(_row(), F.xxhash64(_host("url")).alias("site"), "html")
-    elements = kept_table(map_slices(pages, "row bigint, site bigint, text bigint, element bigint", make), "elements")
-    sites = elements.select("site", "text").distinct().groupBy("site").agg(F.count("*").alias("texts"))
+    pages = pages.select(_row(), _parts("url").alias("parts"), "html")
+    elements = kept_table(map_slices(pages, "row bigint, parts array<bigint>, text bigint, element bigint, box boolean", make), "elements")
+    sizes = elements.select("parts", "text").distinct().select(F.explode("parts").alias("part"), "text").distinct().groupBy("part").agg(F.count("*").alias("texts"))
     # Most elements are on a single page; they go before the others are counted by text.
+    elements = elements.withColumn("site", F.col("parts")[0])
     often = elements.groupBy("site", "element").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES)
-    elements = kept_table(elements.join(often, ["site", "element"], "left_semi"), "recurring")
-    counts = elements.select("site", "element", "text").distinct().groupBy("site", "element").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES)
-    templates = counts.join(sites, "site").where(F.col("n") >= F.col("texts") * LEAST_SHARE).select("site", "element")
-    return elements.join(templates, ["site", "element"]).groupBy("row").agg(F.collect_set("element").alias("templates"))
+    recurring = kept_table(elements.join(often, ["site", "element"], "left_semi").drop("site"), "recurring")
+    recurring = recurring.select("row", F.explode("parts").alias("part"), "text", "element", "box")
+    counts = recurring.select("part", "element", "box", "text").distinct().groupBy("part", "element", "box").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES)
+    enough = (F.col("n") >= F.col("texts") * LEAST_SHARE) | F.col("box") & (F.col("n") >= MANY_PAGES)
+    templates = counts.join(sizes, "part").where(enough).select("part", "element")
+    return recurring.join(templates, ["part", "element"]).groupBy("row").agg(F.collect_set("element").alias("templates"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -193,6 +193,13 @@ def test_a_template_in_other_places_is_one(spark):
     assert got == {i: f"Story {i}" for i in range(9)}
 
 
+def test_templates_of_a_part_of_a_large_site(spark):
+    """A section's box on few pages, and one on many pages without a folder in common."""
+    rows = [(i, f"http://a.example/{'travel/' if i < 6 else ''}{i}", f"<p>Story {i}</p>" + "<div>Join our readers</div>" * (i < 6) + "<div>Ask Anna</div>" * (i >= 1980)) for i in range(2000)]
+    got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert got == {i: f"Story {i}" for i in range(2000)}
+
+
 def test_licences():
     model = licences.train()
     for family, notices in licences.NOTICES.items():
