@@ -3,13 +3,15 @@
 A logistic regression over word n-grams names a paragraph's family or calls it
 unknown. It is trained on altered copies of the notices below and on sentences
 that only speak of licences. A family counts once the paragraph also matches
-one of its notices word by word.
+one of its notices word by word. That match is quick to rule out, so it comes
+first: a text that shares too few word pairs with every notice isn't classified.
 """
 
 from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left
 from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
@@ -97,9 +99,10 @@ OTHERS = (
     "Copyright law differs between countries.", "The court ruled on a copyright case.", "He wrote a book on copyright and patents.",
     "The redistribution of wealth was debated in parliament.", "The general public may visit with permission.", "Students at MIT asked for permission to build a robot.",
     "The Apache people reserved the right to hunt there.", "Creative work needs no license.", "The company sells a commercial license for its software.",
-    "Which license should I choose for my project?", "The free concert needs a license from the town.", "The foundation granted permission for a copy of the painting.",
+    "Which license should I choose for my project?", "It requires Python 3.5 or later.", "Version 2.0 or later works too.", "Come at noon or later.", "All rights and duties pass to the buyer.",
+    "Sales grew by 4.0 percent.", "The project is at http://www.apache.org/", "Men and women have all rights.", "The free concert needs a license from the town.", "The foundation granted permission for a copy of the painting.",
 )
-#: A paragraph without any of these words states no licence.
+#: Words that the filler around the altered copies must not have.
 CUES = frozenset(
     "license licence licensed licenced licenses licensing copyright unlicense reserved permission redistribution redistribute".split()
 )
@@ -183,30 +186,53 @@ def train() -> LicenceModel:
     return LicenceModel(columns, weights, min(loss, key=loss.get))
 
 
-def classify(model: LicenceModel, paragraph: str) -> tuple[str, float, float] | None:
-    """The family that a paragraph states, its probability and the match with its closest notice."""
-    words = notice_words(paragraph)
-    if CUES.isdisjoint(words):
-        return None
-    best = None
+def stated_licences(model: LicenceModel, paragraph: str) -> list[tuple[str, float, float, int]]:
+    """Every family that a paragraph states: its probability, the match with its closest notice and the number of its first word.
+
+    A stretch is classified as a whole. As another licence may stand beside it,
+    a family with a word pair that no other family's notices have is also
+    classified by the words that it shares with its notice alone.
+    """
+    words, (notices, holders, own) = notice_words(paragraph), _notice_pairs()
+    hits = [i for i, pair in enumerate(zip(words, words[1:], strict=False)) if pair in holders]
+    best = {}
     for at in range(0, max(len(words) - STRETCH_WORDS // 2, 1), STRETCH_WORDS // 2):
         part = words[at : at + STRETCH_WORDS]
-        if CUES.isdisjoint(part):
-            continue
-        shares = model.probabilities(part)
-        kind = int(shares.argmax())
-        if kind == len(NOTICES) or shares[kind] < LEAST_PROBABILITY:
+        inside = hits[bisect_left(hits, at) : bisect_left(hits, at + len(part) - 1)]
+        found = {(words[i], words[i + 1]) for i in inside}
+        if not found:
             continue
-        family, own = list(NOTICES)[kind], _pairs(part)
-        match = max(len(own & pairs) / max(min(len(own), len(pairs)), 1) for pairs in _notice_pairs()[family])
-        if match >= LEAST_MATCH and (best is None or shares[kind] > best[1]):
-            best = family, float(shares[kind]), match
-    return best
+        n_pairs, shared = len(_pairs(part)), Counter(n for pair in found for n in holders[pair])
+        closest = {}
+        for n, count in shared.items():
+            family, pairs = notices[n]
+            match = count / min(n_pairs, len(pairs))
+            if match >= LEAST_MATCH:
+                closest[family] = max(closest.get(family, (0, 0)), (match, n))
+        for family, (match, n) in closest.items():
+            places = [i for i in inside if (words[i], words[i + 1]) in notices[n][1]]
+            alike = [words[i] for i in sorted({k for i in places for k in (i, i + 1)})] if any(own.get(pair) == family for pair in found) else part
+            kind = list(NOTICES).index(family)
+            sure = max(float(model.probabilities(x)[kind]) for x in (part, alike))
+            if sure >= LEAST_PROBABILITY and (family not in best or sure > best[family][1]):
+                best[family] = family, sure, match, places[0]
+    return sorted(best.values(), key=lambda x: x[3])
+
+
+def classify(model: LicenceModel, paragraph: str) -> tuple[str, float, float] | None:
+    """The most probable family that a paragraph states, its probability and the match with its closest notice."""
+    return max((x[:3] for x in stated_licences(model, paragraph)), key=lambda x: x[1], default=None)
 
 
 @lru_cache(maxsize=1)
-def _notice_pairs() -> dict[str, list[set[tuple[str, str]]]]:
-    return {family: [_pairs(notice_words(t)) for t in texts] for family, texts in NOTICES.items()}
+def _notice_pairs() -> tuple[list[tuple[str, set]], dict[tuple[str, str], list[int]], dict[tuple[str, str], str]]:
+    """Each notice's family and word pairs, the notices that have a pair, and the family of pairs that only one has."""
+    notices = [(family, _pairs(notice_words(t))) for family, texts in NOTICES.items() for t in texts]
+    holders = {}
+    for n, (_, pairs) in enumerate(notices):
+        for pair in pairs:
+            holders.setdefault(pair, []).append(n)
+    return notices, holders, {pair: notices[at[0]][0] for pair, at in holders.items() if len({notices[n][0] for n in at}) == 1}
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
@@ -224,9 +250,7 @@ def find_licences(docs: DataFrame) -> DataFrame:
         def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
             rows, found = [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
-                if CUES.isdisjoint(_WORD.findall((text or "").lower())):
-                    continue
-                for number, line in enumerate(text.split("\n")):
+                for number, line in enumerate((text or "").split("\n")):
                     if stated := classify(model, line):
                         rows.append(row)
                         found.append((number, *stated, line))

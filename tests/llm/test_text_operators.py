@@ -209,6 +209,15 @@ def test_licences():
         assert licences.classify(model, text) is None
 
 
+@pytest.mark.parametrize("text, family", [
+    ("This is free and unencumbered software released into the public domain.", "public-domain"),
+    ("Distributed under the GPL version 2 or later.", "gpl"), ("Distributed under CC BY 4.0.", "cc-by"), ("It requires Python 3.5 or later.", None),
+])
+def test_licences_without_the_word(spark, text, family):
+    found = licences.find_licences(spark.createDataFrame([(1, f"Title\n{text}")], "doc_id int, text string")).collect()
+    assert [(r.paragraph, r.family) for r in found] == ([(1, family)] if family else [])
+
+
 def test_empty_tables(no_docs):
     results = (
         packing.pack(no_docs, VOCABULARY), token_counts.count_tokens(no_docs, PIECES), mixing.mix(no_docs), exact_copies.find_copies(no_docs),
