@@ -236,10 +236,11 @@ def _notice_pairs() -> tuple[list[tuple[str, set]], dict[tuple[str, str], list[i
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
-    """Every paragraph (line) of ``docs`` (``doc_id``, ``text``) that states a licence.
+    """Every licence that a paragraph (line) of ``docs`` (``doc_id``, ``text``) states.
 
-    Returns ``doc_id``, ``paragraph`` (its line from 0), ``family``,
-    ``probability``, ``match`` and ``notice``, the paragraph itself. Null and
+    Returns a row for each family in a paragraph: ``doc_id``, ``paragraph`` (its
+    line from 0), ``family``, ``probability``, ``match``, ``position`` (the word
+    from 0 where it begins) and ``notice``, the paragraph itself. Null and
     empty texts have none; repeated rows are read each for itself; other
     columns may have any name.
     """
@@ -251,22 +252,22 @@ def find_licences(docs: DataFrame) -> DataFrame:
             rows, found = [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
                 for number, line in enumerate((text or "").split("\n")):
-                    if stated := classify(model, line):
+                    for stated in stated_licences(model, line):
                         rows.append(row)
                         found.append((number, *stated, line))
-            columns = list(zip(*found, strict=True)) or [()] * 5
-            kinds = [pa.int64(), pa.string(), pa.float64(), pa.float64(), pa.string()]
+            columns = list(zip(*found, strict=True)) or [()] * 6
+            kinds = [pa.int64(), pa.string(), pa.float64(), pa.float64(), pa.int64(), pa.string()]
             return pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(rows, pa.int64())), *(pa.array(x, t) for x, t in zip(columns, kinds, strict=True))],
-                ["doc_id", "paragraph", "family", "probability", "match", "notice"],
+                ["doc_id", "paragraph", "family", "probability", "match", "position", "notice"],
             )
 
         return apply
 
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, paragraph bigint, family string, probability double, match double, notice string"
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, paragraph bigint, family string, probability double, match double, position bigint, notice string"
     return map_slices(docs, schema, make)
 
 
 def document_licences(spark: SparkSession, tables: str) -> DataFrame:
     """The licence notices in all ``documents``."""
-    return find_licences(table(spark, tables, "documents"))
+    return find_licences(table(spark, tables, "documents")).drop("position")

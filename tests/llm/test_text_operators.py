@@ -218,6 +218,12 @@ def test_licences_without_the_word(spark, text, family):
     assert [(r.paragraph, r.family) for r in found] == ([(1, family)] if family else [])
 
 
+def test_every_licence_of_a_paragraph(spark):
+    text = "Licensed under the MIT License or the Apache License, Version 2.0. " + "word " * 200 + "Licensed under CC BY-SA 4.0."
+    found = licences.find_licences(spark.createDataFrame([(1, text)], "doc_id int, text string")).collect()
+    assert {r.family: r.position for r in found} == {"apache": 0, "mit": 1, "cc-by-sa": 212}
+
+
 def test_empty_tables(no_docs):
     results = (
         packing.pack(no_docs, VOCABULARY), token_counts.count_tokens(no_docs, PIECES), mixing.mix(no_docs), exact_copies.find_copies(no_docs),
