@@ -14,13 +14,14 @@ import importlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.config import APPEND_MODULE, INGESTION_TS, UPSERT_MODULE, SourceSpec
-from landfall.functions.timestamps import to_instant
+from landfall.functions.timestamps import interval_start, to_instant
 from landfall.operators.records import validate_rows, typed
 from landfall.sinks import Warehouse, table_info
+from landfall.sources.landing import in_interval
 
 
 @dataclass(frozen=True)
@@ -66,21 +67,53 @@ def extract_append(spark: SparkSession, spec: SourceSpec, extractor: Extractor,
     """
     info = table_info(spec, spec.target)
     warehouse.ensure_table(info)
-    rows = extractor(spark, spec, batch)
-    names = spec.column_names
-    count = F.col("field_count") if "field_count" in rows.columns else F.lit(len(names))
-    positional = rows.select(F.array(*[F.col(n).cast("string") for n in names]).alias("fields"),
-                             count.cast("int").alias("field_count"))
-    checked = validate_rows(positional, spec).persist()
+    ts = to_instant(batch.start)
+    checked = _checked(extractor(spark, spec, batch), spec).persist()
     try:
-        stats = checked.agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("valid")).alias("bad")).first()
-        if stats["bad"]:
-            raise ValueError(f"{stats['bad']} extracted rows of {spec.key} are invalid")
-        ts = to_instant(batch.start)
-        if stats["n"] == 0:
+        n = _count_valid(checked, spec)
+        if n == 0:
             warehouse.clear_batch(info, ts)
         else:
             warehouse.write_batches(info, checked.select(*typed(spec), F.lit(ts).alias(INGESTION_TS)))
-        return int(stats["n"])
+        return n
     finally:
         checked.unpersist()
+
+
+def extract_append_range(spark: SparkSession, spec: SourceSpec, extractor: Extractor, batch: Batch,
+                         warehouse: Warehouse) -> int:
+    """Run ``extractor`` once for a range of whole intervals and load one batch per schedule interval.
+
+    Its rows also have ``arrived_at``, the instant that places a row in its
+    interval. The result is that of :func:`extract_append` for each interval,
+    except that an invalid row fails the whole range before any write.
+    """
+    info = table_info(spec, spec.target)
+    warehouse.ensure_table(info)
+    rows = extractor(spark, spec, batch)
+    checked = _checked(rows, spec, interval_start(F.col("arrived_at"), spec.step_us).alias(INGESTION_TS)).persist()
+    try:
+        n = _count_valid(checked, spec)
+        if n:
+            warehouse.write_batches(info, checked.select(*typed(spec), INGESTION_TS))
+        old = warehouse.read(info).where(in_interval(F.col(INGESTION_TS), batch.start, batch.end)).select(INGESTION_TS).distinct()
+        for row in old.join(checked, INGESTION_TS, "left_anti").select(F.unix_micros(INGESTION_TS).alias("start")).collect():
+            warehouse.clear_batch(info, row["start"])
+        return n
+    finally:
+        checked.unpersist()
+
+
+def _checked(rows: DataFrame, spec: SourceSpec, *more: Column) -> DataFrame:
+    names = spec.column_names
+    count = F.col("field_count") if "field_count" in rows.columns else F.lit(len(names))
+    positional = rows.select(F.array(*[F.col(n).cast("string") for n in names]).alias("fields"),
+                             count.cast("int").alias("field_count"), *more)
+    return validate_rows(positional, spec)
+
+
+def _count_valid(checked: DataFrame, spec: SourceSpec) -> int:
+    stats = checked.agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("valid")).alias("bad")).first()
+    if stats["bad"]:
+        raise ValueError(f"{stats['bad']} extracted rows of {spec.key} are invalid")
+    return int(stats["n"])
