@@ -1,4 +1,4 @@
-"""Near-duplicate documents by SimHash fingerprints and multi-index hashing."""
+"""Near-duplicate documents by SimHash fingerprints and an index of their neighbours."""
 
 from __future__ import annotations
 
@@ -57,13 +57,12 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
 def near_links(distinct: DataFrame) -> DataFrame:
     """Link distinct fingerprints (``bits``) that differ in at most MOST_BITS bits.
 
-    The index has a table for each 32-bit segment. Two fingerprints this close
-    differ by one bit each from a common value, so every fingerprint is
-    entered under the values of the small ball around each segment, with its
-    other segment unchanged. A table slot thus holds at most 65 fingerprints,
-    however large a group of near copies is, and all are tied to the slot's
-    least after their complete distance is checked. Close pairs that are not
-    tied directly share the slot's least, so no component is lost.
+    Two fingerprints this close differ by at most one bit each from a common
+    value. So every fingerprint is entered under itself and under each value
+    that differs from it by one bit. A slot of the index thus holds at most 65
+    fingerprints, however large a group of near copies is, and all are tied to
+    the slot's least. Close pairs that are not tied directly share the slot's
+    least, so no component is lost.
     """
     ball = F.expr("concat(array(bits), transform(sequence(0, 63), i -> bits ^ shiftleft(1L, i)))")
     slots = distinct.select("bits", F.explode(ball).alias("slot")).groupBy("slot").agg(F.collect_list("bits").alias("found"))
