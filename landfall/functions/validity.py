@@ -32,17 +32,35 @@ def bind_field(fields: str | Column, pos) -> Column:
 
 #: SQL types that fields can have besides text and instants.
 VALUE_TYPES = ("bigint", "double", "boolean", "date", "decimal(38,9)")
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+#: The text that each type accepts. Casts alone also take padding, type suffixes, hexadecimal numbers and the like.
+VALUE_PATTERNS = {
+    "bigint": r"^[+-]?[0-9]+$",
+    "double": r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)$",
+    "boolean": r"^(?i:true|false)$",
+    "date": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
+    # Up to nine decimal places count; zeros after them change nothing.
+    "decimal(38,9)": r"^[+-]?([0-9]+(\.[0-9]{0,9}0*)?|\.[0-9]{1,9}0*)$",
+}
 
 
 def read_value(raw: Column, sql_type: str) -> Column:
-    """A field's text as a value of its type, or null when it isn't one."""
+    """A field's text as a value of its type, or null when the type can't hold it.
+
+    Numbers keep their value: a FLOAT beyond the greatest finite number and a
+    NUMERIC with more than nine decimal places are not accepted, rather than
+    loaded as infinity or rounded; nor is a FLOAT too small to differ from
+    zero. A FLOAT is the nearest binary number.
+    """
     if sql_type == "string":
         return raw
     if sql_type == "timestamp":
         return parse_instant(raw)
     value = raw.try_cast(sql_type)
-    return F.when(raw.rlike(DATE_PATTERN), value) if sql_type == "date" else value
+    fits = raw.rlike(VALUE_PATTERNS[sql_type])
+    if sql_type == "double":
+        fits &= raw.endswith("Infinity") | (F.abs(value) != float("inf"))
+        fits &= (value != 0) | ~raw.rlike("^[^eE]*[1-9]")
+    return F.when(fits, value)
 
 
 def values_ok(fields="fields", value_types="value_types") -> Column:
@@ -53,7 +71,8 @@ def values_ok(fields="fields", value_types="value_types") -> Column:
         of_type = [(entry["value"] == t) & read_value(raw, t).isNotNull() for t in VALUE_TYPES]
         return reduce(or_, of_type, raw.isNull())
 
-    return F.forall(F.map_entries(F.col(value_types)), fits)
+    # Most sources have text and instants only; their rows skip the map.
+    return (F.size(value_types) == 0) | F.forall(F.map_entries(F.col(value_types)), fits)
 
 
 def field_count_ok(field_count="field_count", n_cols="n_cols") -> Column:
@@ -93,3 +112,19 @@ def layout_valid(n_cols: int, required_pos: list[int], ts_pos: list[int], value_
         v = bind_field(fields, p)
         cond = cond & (v.isNull() | read_value(v, sql_type).isNotNull())
     return cond
+
+
+def invalid_reasons(columns: list[tuple[str, bool, str]], fields="fields", field_count="field_count") -> Column:
+    """Sorted codes of everything that makes a line invalid; empty for a valid one.
+
+    ``columns`` gives each field's name, whether it is REQUIRED and its SQL
+    type, in file order. The codes are ``field_count``, ``null_<name>`` and
+    ``bad_<name>``.
+    """
+    codes = [F.when(F.col(field_count) != len(columns), F.lit("field_count"))]
+    for position, (name, required, sql_type) in enumerate(columns, 1):
+        raw = bind_field(fields, position)
+        if required:
+            codes.append(F.when(raw.isNull(), F.lit(f"null_{name}")))
+        codes.append(F.when(raw.isNotNull() & read_value(raw, sql_type).isNull(), F.lit(f"bad_{name}")))
+    return F.array_sort(F.array_compact(F.array(*codes)))

@@ -101,6 +101,24 @@ def provision(warehouse: Warehouse, spec: SourceSpec) -> list[TableInfo]:
     return infos
 
 
+def provision_all(warehouse: Warehouse, specs: dict[str, SourceSpec], initial: dict[str, DataFrame] | None = None) -> list[SourceSpec]:
+    """Provision every valid source, and return those whose tables can be used.
+
+    An upsert target that doesn't exist yet starts from its rows in
+    ``initial``, by table name. What stops one source is logged.
+    """
+    ready = []
+    for spec in (s for s in specs.values() if s.valid):
+        try:
+            if spec.mode == "upsert":
+                warehouse.ensure_table(target_info(spec), (initial or {}).get(spec.dst_table))
+            provision(warehouse, spec)
+            ready.append(spec)
+        except Exception:
+            log.exception("tables of source %s can't be provided", spec.key)
+    return ready
+
+
 # ------------------------------------------------------------------ one interval
 
 
@@ -200,13 +218,14 @@ def ingest(spark: SparkSession, spec: SourceSpec, root: str, inventory: DataFram
 
 
 def ingest_sources(spark: SparkSession, specs: dict[str, SourceSpec], root: str, inventory: DataFrame,
-                   warehouse: Warehouse, start, end) -> list[BatchOutcome]:
-    """Provision and ingest every source for one interval; what stops one source leaves the others."""
-    outcomes = []
+                   warehouse: Warehouse, start, end, initial: dict[str, DataFrame] | None = None) -> list[BatchOutcome]:
+    """Provision every source, then ingest each for one interval; what stops one source leaves the others."""
+    outcomes, ready = [], {s.key for s in provision_all(warehouse, specs, initial)}
     for spec in specs.values():
+        if spec.valid and spec.key not in ready:
+            outcomes.append(BatchOutcome(spec.key, "failed", None, None))
+            continue
         try:
-            if spec.valid:
-                provision(warehouse, spec)
             outcomes.append(ingest(spark, spec, root, inventory, warehouse, start, end))
         except Exception:
             log.exception("source %s failed", spec.key)

@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import logging
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.config import INGESTION_TS, SourceSpec, read_specs
-from landfall.functions.timestamps import micros, parse_instant, to_instant
+from landfall.functions.timestamps import batch_id, micros, parse_instant, to_instant
 from landfall.plans import layers
 from landfall.plans.ingest import (
     BatchRejected,
@@ -132,10 +133,7 @@ def ingest_all_sources(spark: SparkSession, tables_dir: str, landing_root: str,
                        initial: dict[str, DataFrame] | None = None) -> DataFrame:
     """Provision, then ingest every source for one interval; one outcome row per source."""
     specs, inv, wh = _setup(spark, tables_dir, warehouse)
-    for spec in specs.values():
-        if spec.valid and spec.mode == "upsert":
-            seed_target(wh, spec, (initial or {}).get(spec.dst_table))
-    outcomes = ingest_sources(spark, specs, landing_root, inv, wh, start, end)
+    outcomes = ingest_sources(spark, specs, landing_root, inv, wh, start, end, initial)
     rows = [(o.source_key, o.status, o.files, o.rows) for o in outcomes]
     return spark.createDataFrame(rows, "source_key string, status string, files bigint, rows bigint")
 
@@ -369,6 +367,22 @@ def load_partition_stats(spark: SparkSession, tables_dir: str, landing_root: str
     return stats.join(per_batch.groupBy("day").agg(F.max("n").alias("max_batch_rows")), "day")
 
 
+def load_table_compaction_plan(warehouse: Warehouse, specs: dict[str, SourceSpec]) -> DataFrame:
+    """Per load table and day, the batches whose small files could become one file.
+
+    Days with a single batch have nothing to gain and are left out.
+    """
+    plans = []
+    for spec in (s for s in specs.values() if s.valid and s.mode == "append"):
+        batches = warehouse.read(target_info(spec)).groupBy(INGESTION_TS).agg(F.count("*").alias("rows"))
+        per_day = batches.groupBy(F.to_date(INGESTION_TS).alias("day")).agg(
+            F.count("*").alias("batches"), F.sort_array(F.collect_list(batch_id(F.col(INGESTION_TS)))).alias("batch_ids"), F.sum("rows").alias("rows"))
+        names = [F.lit(spec.key).alias("source_key"), F.lit(spec.dst_table).alias("table_name")]
+        plans.append(per_day.where("batches > 1").select(*names, "day", "batches", "batch_ids", "rows"))
+    schema = "source_key string, table_name string, day date, batches bigint, batch_ids array<string>, rows bigint"
+    return reduce(DataFrame.unionByName, plans, warehouse.spark.createDataFrame([], schema))
+
+
 def check_batch_quality(spark: SparkSession, tables_dir: str, landing_root: str, source_key: str = "sg_chat") -> DataFrame:
     """Profile every interval's batch before loading: invalid lines by reason, duplicates, pass."""
     specs, inv, _ = _setup(spark, tables_dir, None)

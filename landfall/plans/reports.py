@@ -395,6 +395,22 @@ def new_users_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def user_retention_by_first_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the users who first wrote on a day, how many write again on each later day.
+
+    A user's first day is the UTC date of their earliest message, so a late
+    delivery can move it back. Users are counted per active day once,
+    however many messages they sent.
+    """
+    days = valid_chat(spark, tables_dir).select("user_id", F.to_date("ts").alias("day")).distinct()
+    first = days.groupBy("user_id").agg(F.min("day").alias("first_day"))
+    active = days.join(first, "user_id").groupBy("first_day", F.date_diff("day", "first_day").alias("days_since")).agg(
+        F.count("*").alias("active_users"))
+    cohorts = first.groupBy("first_day").agg(F.count("*").alias("cohort_users"))
+    return active.join(cohorts, "first_day").select(
+        "first_day", "days_since", "cohort_users", "active_users", (F.col("active_users") / F.col("cohort_users")).alias("retention"))
+
+
 def user_message_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Activity sessions per chat user, split by quiet gaps longer than ``gap``."""
     configure(spark)
@@ -556,6 +572,20 @@ def rejected_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.where(F.col("invalid_rows") > 0)
 
 
+def interval_validity_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source and hour, the share of schedule intervals that an invalid line keeps from loading.
+
+    An interval counts once if a selected object arrived in it, whether or
+    not a run ever covered it.
+    """
+    specs = _specs(spark, tables_dir)
+    intervals = with_interval(_selected(spark, tables_dir, specs)).select("source_key", "interval_start").distinct()
+    records = _source_records(spark, tables_dir, specs).where("not valid and header is not null")
+    bad = with_interval(records).select("source_key", "interval_start").distinct().withColumn("bad", F.lit(1))
+    per_hour = intervals.join(bad, ["source_key", "interval_start"], "left").groupBy("source_key", F.date_trunc("hour", "interval_start").alias("hour"))
+    return per_hour.agg(F.count("*").alias("intervals"), F.count("bad").alias("rejected"), (F.count("bad") / F.count("*")).alias("rejected_share"))
+
+
 def _append_records(spark, tables_dir):
     specs = _specs(spark, tables_dir)
     recs = _source_records(spark, tables_dir, specs, mode="append").where("valid")

@@ -104,6 +104,15 @@ SELECT daily.day, active_users, coalesce(n.new_users, 0) AS new_users, messages
 FROM daily LEFT JOIN (SELECT day, count(*) AS new_users FROM first GROUP BY day) n ON n.day = daily.day
 """
 
+USER_RETENTION = f"""
+WITH days AS (SELECT DISTINCT user_id, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day FROM ({VALID_CHAT})),
+first AS (SELECT user_id, min(day) AS first_day FROM days GROUP BY user_id)
+SELECT first_day, CAST(day - first_day AS INTEGER) AS days_since, any_value(cohort_users) AS cohort_users, count(*) AS active_users,
+       count(*) / any_value(cohort_users) AS retention
+FROM days JOIN first USING (user_id) JOIN (SELECT first_day, count(*) AS cohort_users FROM first GROUP BY first_day) USING (first_day)
+GROUP BY ALL
+"""
+
 LATE_ROWS = f"""
 WITH v AS ({VALID_CHAT}),
 j AS (SELECT v.*, o.updated_at, epoch_us(o.updated_at) - epoch_us(v.ts) AS lag_us
@@ -365,3 +374,12 @@ s AS (SELECT user_id, ts, sum(opens) OVER (PARTITION BY user_id ORDER BY ts) AS
 SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS messages
 FROM s GROUP BY user_id, sid
 """
+
+INTERVAL_VALIDITY = f"""WITH {SOURCES},
+i AS (SELECT source_key, object_id, epoch_us(interval_start) // 1000000 AS start FROM sel),
+bad AS (SELECT DISTINCT i.source_key, start FROM i JOIN checked USING (source_key, object_id) JOIN landing_objects o USING (object_id)
+        WHERE NOT valid AND o.header IS NOT NULL),
+s AS (SELECT DISTINCT source_key, start FROM i)
+SELECT source_key, to_timestamp(start // 3600 * 3600) AS hour, count(*) AS intervals, count(b.start) AS rejected,
+       count(b.start) / count(*) AS rejected_share
+FROM s LEFT JOIN bad b USING (source_key, start) GROUP BY ALL"""

@@ -27,6 +27,7 @@ from __future__ import annotations
 import json
 import re
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,6 +112,11 @@ class Files:
         p, fs = self.fs(path)
         return bool(fs.exists(p))
 
+    def delete(self, path: str) -> None:
+        """Remove a folder that the calling job made for itself."""
+        p, fs = self.fs(path)
+        fs.delete(p, True)
+
     def children(self, path: str) -> list[str]:
         p, fs = self.fs(path)
         if not fs.exists(p):
@@ -204,10 +210,15 @@ class Warehouse:
 
     # ------------------------------------------------------------ tables
 
-    def ensure_table(self, info: TableInfo) -> bool:
+    def has_table(self, info: TableInfo) -> bool:
+        return self.exists(f"{self.table_path(info.dataset, info.name)}/{META}")
+
+    def ensure_table(self, info: TableInfo, initial: DataFrame | None = None) -> bool:
         """Create a missing table; keep an existing one, raising on column drift.
 
-        Returns True when the table was created.
+        A new keyed table starts with the rows of ``initial``. They are
+        written before the table counts as existing, so a job that stops in
+        between doesn't lose them. Returns True when the table was created.
         """
         self.ensure_dataset(info.dataset)
         path = self.table_path(info.dataset, info.name)
@@ -223,7 +234,8 @@ class Warehouse:
         else:
             self._mkdirs(path)
             if info.keyed and self._current_version(path) == 0:
-                empty_frame(self.spark, info).write.mode("errorifexists").parquet(f"{path}/v{self._free_version(path):06d}")
+                rows = empty_frame(self.spark, info) if initial is None else initial.select(*info.columns)
+                rows.write.mode("errorifexists").parquet(f"{path}/v{self._free_version(path):06d}")
             self._write_text(meta_path, json.dumps({
                 "columns": list(info.columns), "types": list(info.types), "type": info.type,
                 "partition_column": info.partition_column,
@@ -300,6 +312,15 @@ class Warehouse:
             f"SELECT {nulls} WHERE 1 = 0"
         )
 
+    def clear_days(self, info: TableInfo, days: list[date]) -> None:
+        """Remove every row of these ``p_date`` partitions; days without a partition are left alone."""
+        name = self.qualified(info.dataset, info.name)
+        columns = [*zip(info.columns, info.types), *((c, "timestamp") for c in info.stored_only)]
+        nulls = ", ".join(f"CAST(NULL AS {t}) AS {quote(c)}" for c, t in columns)
+        for day in days:
+            if self.exists(f"{self.table_path(info.dataset, info.name)}/{P_DATE}={day}"):
+                self.spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({quote(P_DATE)} = DATE'{day}') SELECT {nulls} WHERE 1 = 0")
+
     def write_days(self, info: TableInfo, rows: DataFrame) -> None:
         """Replace the ``p_date`` partitions present in ``rows`` (day of the partition field)."""
         self._dynamic()
@@ -333,6 +354,15 @@ class Warehouse:
         self.spark.sql(f"REFRESH TABLE {name}")
         return nxt
 
+    def empty_superseded(self, info: TableInfo) -> None:
+        """Write nothing over every version that readers no longer use, so that its rows are gone."""
+        path = self.table_path(info.dataset, info.name)
+        current = self._current_version(path)
+        for version in sorted(int(m.group(1)) for m in map(_VERSION.match, self._children(path)) if m):
+            old = f"{path}/v{version:06d}"
+            if version < current and not self.spark.read.schema(empty_frame(self.spark, info).schema).parquet(old).isEmpty():
+                empty_frame(self.spark, info).write.mode("overwrite").parquet(old)
+
 
 def empty_frame(spark: SparkSession, info: TableInfo) -> DataFrame:
     schema = T.StructType([T.StructField(c, T._parse_datatype_string(t)) for c, t in zip(info.columns, info.types)])

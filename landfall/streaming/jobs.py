@@ -57,6 +57,7 @@ FEED_SCHEMA = T.StructType([
     T.StructField("header", T.ArrayType(T.StringType())),
     T.StructField("content_type", T.StringType()),
 ])
+REJECTED_SCHEMA = T.StructType([T.StructField("interval_start", T.TimestampType()), T.StructField("invalid_rows", T.LongType())])
 _EPOCH = re.compile(r"^e(\d{12})$")
 
 
@@ -157,8 +158,7 @@ def stream_append(spark: SparkSession, spec: SourceSpec, root: str, feed_dir: st
     warehouse.ensure_table(info)
     sf = spec_frame(spark, [spec])
     staging = f"{work}/staging"
-    rejected = EpochState(spark, f"{work}/rejected", T.StructType([
-        T.StructField("interval_start", T.TimestampType()), T.StructField("invalid_rows", T.LongType())]))
+    rejected = EpochState(spark, f"{work}/rejected", REJECTED_SCHEMA)
     n = max(len(spec.column_order), 1)
 
     def batch(df: DataFrame, epoch: int) -> None:
@@ -222,11 +222,15 @@ def _prefix(work: str) -> str:
 
 
 def stream_upsert(spark: SparkSession, spec: SourceSpec, root: str, feed_dir: str, warehouse: Warehouse,
-                  work: str, initial: DataFrame | None = None, anchor_us: int = 0) -> None:
-    """Upsert a source from the arrival feed into its keyed target."""
+                  work: str, initial: DataFrame | None = None, anchor_us: int = 0) -> EpochState:
+    """Upsert a source from the arrival feed into its keyed target; returns the rejected-interval log.
+
+    A new target starts with the rows of ``initial``, whether or not a file
+    of the source ever arrives.
+    """
     spec.require_valid("upsert")
     info = table_info(spec, spec.target)
-    warehouse.ensure_table(info)
+    warehouse.ensure_table(info, initial)
     keys = [spec.field_for(k).name for k in spec.keys]
     order = spec.field_for(spec.order_by).name
     rest = [c for c in file_order(spec) if c not in keys and c != order]
@@ -239,6 +243,7 @@ def stream_upsert(spark: SparkSession, spec: SourceSpec, root: str, feed_dir: st
         [T.StructField(c, T._parse_datatype_string(t)) for c, t in zip(info.columns, info.types)]
         + [T.StructField(INGESTION_TS, T.TimestampType())])
     winners = EpochState(spark, f"{work}/winners", win_schema)
+    rejected = EpochState(spark, f"{work}/rejected", REJECTED_SCHEMA)
     sf = spec_frame(spark, [spec])
     staging = f"{work}/staging"
     n = max(len(spec.column_order), 1)
@@ -258,6 +263,7 @@ def stream_upsert(spark: SparkSession, spec: SourceSpec, root: str, feed_dir: st
         touched = [r["batch_id"] for r in staged.select("batch_id").distinct().collect()]
         all_staged = spark.read.parquet(staging)
         status = all_staged.groupBy(INGESTION_TS).agg(F.count_if(~F.col("valid")).alias("_bad"))
+        rejected.commit(epoch, status.where("_bad > 0").select(F.col(INGESTION_TS).alias("interval_start"), F.col("_bad").alias("invalid_rows")))
         good = status.where("_bad = 0").select(INGESTION_TS)
         touched_keys = all_staged.where(F.col("batch_id").isin(touched)).select(*keys).distinct()
         cand = all_staged.join(good, INGESTION_TS, "left_semi").join(touched_keys, keys, "left_semi")
@@ -276,6 +282,7 @@ def stream_upsert(spark: SparkSession, spec: SourceSpec, root: str, feed_dir: st
         warehouse.replace(info, target)
 
     _run(arrivals(spark, feed_dir), batch, f"{work}/checkpoint", f"upsert_{spec.key}")
+    return rejected
 
 
 def stream_upsert_comments(spark: SparkSession, tables_dir: str, landing_root: str, feed_dir: str,

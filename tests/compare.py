@@ -7,7 +7,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("chat_rows", "comment_rows", "landing_objects", "comment_base", "scheduled_runs", "source_configs")
+TABLES = ("chat_rows", "comment_rows", "landing_objects", "comment_base", "scheduled_runs", "source_configs", "events")
 
 
 def _norm(v):

@@ -41,6 +41,8 @@ CASES = [
     ("check_required_fields", sql.REQUIRED_FIELD_NULLS),
     ("user_activity_across_sources", sql.USER_ACTIVITY),
     ("user_message_sessions", sql.USER_SESSIONS),
+    ("user_retention_by_first_day", sql.USER_RETENTION),
+    ("interval_validity_timeline", sql.INTERVAL_VALIDITY),
 ]
 
 
