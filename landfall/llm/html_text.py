@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import html
+import json
 import re
+import zlib
 
 import pyarrow as pa
 import xxhash
@@ -25,6 +27,8 @@ MARKS = set(
     "ad ads advert adverts advertisement sponsor sponsored promo banner menu nav navbar navigation breadcrumb breadcrumbs"
     " footer sidebar notice cookie cookies consent comment comments disqus".split()
 )
+#: Words that turn a mark in the same name into a property of the page, as in no-sidebar, ad-free or comments-enabled.
+TURNED = set("no not non without with has free enabled disabled enable disable open closed allow".split())
 #: What heads a site, but inside the article is its own heading.
 SITE_HEADS = {"header", "masthead"}
 BLOCKS = set(
@@ -40,11 +44,79 @@ IN_HEAD = set("title meta link style script base noscript template".split())
 ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+>|[^>]*(?:>|\Z))|<[!?][^>]*(?:>|\Z)""", re.S)
-_ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_HIDDEN = re.compile(r"""\shidden(?=[\s>/=])|display\s*:\s*none""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_UNSEEN = re.compile(r"display\s*:\s*none", re.I)
 _RAW_ENDS = {t: re.compile(rf"</{t}\b[^>]*>?|\Z", re.I) for t in RAW}
 
 
+def _marks(attributes: str) -> set[str]:
+    """The words of an element's class, id and role that say what it is; ``ad`` for what no reader sees."""
+    marks = set()
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), "".join(values)
+        if name in {"class", "id", "role"}:
+            for words in (set(re.split("[^a-z]+", x)) for x in value.lower().split()):
+                if not words & TURNED:
+                    marks |= words
+        elif name == "hidden" or name == "style" and _UNSEEN.search(value):
+            marks.add("ad")
+    return marks
+
+
+class Pieces:
+    """Text in reading order. Each piece names the innermost box around it, and each box the one around itself."""
+
+    def __init__(self):
+        self.texts: list[str | None] = []  # None ends a block
+        self.boxes: list[int] = []
+        self.hashes: list[int] = []
+        self.kinds: list[bool] = []
+        self.around: list[int] = []
+
+    def add(self, text: str, box: int) -> None:
+        if self.texts and self.texts[-1] is not None and self.boxes[-1] == box:
+            self.texts[-1] += text
+        else:
+            self.texts.append(text)
+            self.boxes.append(box)
+
+    def end(self) -> None:
+        if self.texts and self.texts[-1] is not None:
+            self.texts.append(None)
+            self.boxes.append(-1)
+
+    def enter(self, element: int, is_box: bool, around: int) -> int:
+        self.hashes.append(element)
+        self.kinds.append(is_box)
+        self.around.append(around)
+        return len(self.hashes) - 1
+
+    def packed(self) -> bytes:
+        return zlib.compress(json.dumps([self.texts, self.boxes, self.around], ensure_ascii=False, separators=(",", ":")).encode())
+
+    @classmethod
+    def unpacked(cls, packed: bytes, hashes: list[int]) -> Pieces:
+        found = cls()
+        found.texts, found.boxes, found.around = json.loads(zlib.decompress(packed))
+        found.hashes = hashes
+        return found
+
+    def text(self, templates: set[int] = frozenset()) -> str:
+        """The blocks, parted by an empty line, without what lies in a template."""
+        gone: list[bool] = []
+        for element, around in zip(self.hashes, self.around, strict=True):
+            gone.append(element in templates or around >= 0 and gone[around])
+        blocks, line = [], []
+        for text, box in [*zip(self.texts, self.boxes, strict=True), (None, -1)]:
+            if text is None:
+                if words := " ".join("".join(line).split()):
+                    blocks.append(words)
+                line.clear()
+            elif box < 0 or not gone[box]:
+                line.append(text)
+        return "\n\n".join(blocks)
+
+
 class Page:
     """A page's elements in order: their tag, parent and content (texts and numbers of elements)."""
 
@@ -74,9 +146,7 @@ class Page:
             self.tags.append(tag)
             self.parents.append(stack[-1])
             self.content.append([])
-            self.marks.append({x for m in _ATTRIBUTE.findall(found[3]) for x in re.split("[^a-z]+", "".join(m).lower())} if "=" in found[3] else set())
-            if _HIDDEN.search(found[3]):
-                self.marks[-1].add("ad")  # no reader sees it
+            self.marks.append(_marks(found[3]) if len(found[3]) > 1 else set())
             self.content[stack[-1]].append(number)
             if tag in RAW:
                 at = _RAW_ENDS[tag].search(source, at).end()
@@ -110,35 +180,43 @@ class Page:
         holds[0] = True
         return inside, holds
 
-    def text(self, templates: set[int] = frozenset()) -> str:
-        """The blocks of the main text, or of the whole page if it marks none, without templates."""
-        inside, holds = self.main()
-        marked, own = any(inside), self.hashes() if templates else []
-        blocks, line, todo = [], [], [0]
-
-        def end() -> None:
-            if words := " ".join("".join(line).split()):
-                blocks.append(words)
-            line.clear()
+    def pieces(self, hashes: list[int] | None = None) -> Pieces:
+        """The main text, or that of the whole page if it marks none, in pieces that know the boxes around them.
 
+        With ``hashes``, elements that can be a site's template are noted.
+        """
+        inside, holds = self.main()
+        marked, found = any(inside), Pieces()
+        wrappers = self._wrappers() if "form" in self.tags else set()
+        todo: list = [(0, -1)]
         while todo:
-            x = todo.pop()
+            x, box = todo.pop()
             if isinstance(x, str):
-                line.append(x)
+                found.add(x, box)
             elif x is None:
-                end()
-            elif holds[x] or self.tags[x] == "body" or self._stays(x, inside[x]) and not (templates and own[x] in templates):
-                block = self.tags[x] in BLOCKS
-                if block:
-                    end()
-                    todo.append(None)
+                found.end()
+            elif holds[x] or self.tags[x] == "body" or x in wrappers or self._stays(x, inside[x]):
+                if hashes and not holds[x] and self.content[x] and (not inside[x] or self.tags[x] in BOXES):
+                    box = found.enter(hashes[x], self.tags[x] in BOXES, box)
+                if self.tags[x] in BLOCKS:
+                    found.end()
+                    todo.append((None, box))
                 elif self.tags[x] in {"br", "td", "th"}:
-                    line.append(" ")
-                todo.extend(y for y in reversed(self.content[x]) if not (marked and isinstance(y, str) and not inside[x]))
+                    found.add(" ", box)
+                todo.extend((y, box) for y in reversed(self.content[x]) if not (marked and isinstance(y, str) and not inside[x]))
             elif self.tags[x] in BLOCKS:
-                end()
-        end()
-        return "\n\n".join(blocks)
+                found.end()
+        return found
+
+    def text(self) -> str:
+        return self.pieces().text()
+
+    def _wrappers(self) -> set[int]:
+        """Forms around most of the page's text: some sites put whole pages into one."""
+        sizes = [sum(len(x) for x in c if isinstance(x, str) and not x.isspace()) for c in self.content]
+        for i in range(len(sizes) - 1, 0, -1):
+            sizes[self.parents[i]] += sizes[i]
+        return {i for i, tag in enumerate(self.tags) if tag == "form" and 2 * sizes[i] > sizes[0]}
 
     def _stays(self, x: int, inside: bool) -> bool:
         kinds = self.marks[x] | {self.tags[x]}
@@ -157,11 +235,32 @@ def _parts(url: str) -> Column:
     return F.transform(F.sequence(F.lit(0), F.size(folders)), lambda n: F.xxhash64(_host(url), F.array_join(F.slice(folders, 1, n), "/")))
 
 
-def _row() -> Column:
-    return F.xxhash64("page_id", "url", "html").alias("row")
+def _parsed(pages: DataFrame) -> DataFrame:
+    """Every page, parsed once: its main text in packed pieces, and its elements that can be templates."""
+
+    def make():
+        def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
+            texts, pieces, elements, boxes = [], [], [], []
+            for source in batch.column(3).to_pylist():
+                page = Page(source or "")
+                found = page.pieces(page.hashes())
+                texts.append(xxhash.xxh3_64_intdigest(found.text().encode()) >> 1)
+                pieces.append(found.packed())
+                elements.append(found.hashes)
+                boxes.append(found.kinds)
+            types = [pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.bool_())]
+            made = [pa.array(x, t) for x, t in zip((texts, pieces, elements, boxes), types, strict=True)]
+            return pa.RecordBatch.from_arrays([*(batch.column(i) for i in range(3)), *made], ["page_id", "url", "parts", "text", "pieces", "elements", "boxes"])
 
+        return apply
 
-def page_templates(pages: DataFrame) -> DataFrame:
+    id_type = pages.schema["page_id"].dataType.simpleString()
+    schema = f"page_id {id_type}, url string, parts array<bigint>, text bigint, pieces binary, elements array<bigint>, boxes array<boolean>"
+    parsed = map_slices(pages.select("page_id", "url", _parts("url").alias("parts"), "html"), schema, make)
+    return kept_table(parsed.withColumn("row", F.monotonically_increasing_id()), "parsed")
+
+
+def page_templates(parsed: DataFrame) -> DataFrame:
     """The elements of each page that recur on its site: ``row`` and ``templates``, their hashes.
 
     They recur on the whole site or in a folder that leads to the page, such as
@@ -171,32 +270,14 @@ def page_templates(pages: DataFrame) -> DataFrame:
     element counts by itself also where it is all that its parent holds, as
     other pages may have it in another place.
     """
-
-    def make():
-        def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
-            at, found = [], []
-            for number, source in enumerate(batch.column(2).to_pylist()):
-                page = Page(source or "")
-                inside, holds = page.main()
-                text = xxhash.xxh3_64_intdigest(page.text()) >> 1
-                kinds = {h: page.tags[i] in BOXES for i, h in enumerate(page.hashes()) if not holds[i] and page.content[i] and (not inside[i] or page.tags[i] in BOXES)}
-                at += [number] * len(kinds)
-                found += [(text, h, box) for h, box in kinds.items()]
-            columns = list(zip(*found, strict=True)) or [()] * 3
-            own = [batch.column(i).take(pa.array(at, pa.int64())) for i in (0, 1)]
-            types = [pa.int64(), pa.int64(), pa.bool_()]
-            return pa.RecordBatch.from_arrays([*own, *(pa.array(x, t) for x, t in zip(columns, types, strict=True))], ["row", "parts", "text", "element", "box"])
-
-        return apply
-
-    pages = pages.select(_row(), _parts("url").alias("parts"), "html")
-    elements = kept_table(map_slices(pages, "row bigint, parts array<bigint>, text bigint, element bigint, box boolean", make), "elements")
-    sizes = elements.select("parts", "text").distinct().select(F.explode("parts").alias("part"), "text").distinct().groupBy("part").agg(F.count("*").alias("texts"))
+    each = F.explode(F.array_distinct(F.arrays_zip(F.col("elements").alias("element"), F.col("boxes").alias("box")))).alias("e")
+    elements = parsed.select("row", F.col("parts")[0].alias("site"), each).select("row", "site", "e.*")
+    sizes = parsed.select("parts", "text").distinct().select(F.explode("parts").alias("part"), "text").distinct().groupBy("part").agg(F.count("*").alias("texts"))
     # Most elements are on a single page; they go before the others are counted by text.
-    elements = elements.withColumn("site", F.col("parts")[0])
     often = elements.groupBy("site", "element").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES)
-    recurring = kept_table(elements.join(often, ["site", "element"], "left_semi").drop("site"), "recurring")
-    recurring = recurring.select("row", F.explode("parts").alias("part"), "text", "element", "box")
+    recurring = elements.join(often.drop("n"), ["site", "element"], "left_semi").groupBy("row").agg(F.collect_list(F.struct("element", "box")).alias("found"))
+    recurring = kept_table(recurring.join(parsed.select("row", "parts", "text"), "row"), "recurring")
+    recurring = recurring.select("row", "parts", "text", F.explode("found").alias("e")).select("row", F.explode("parts").alias("part"), "text", "e.*")
     counts = recurring.select("part", "element", "box", "text").distinct().groupBy("part", "element", "box").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES)
     enough = (F.col("n") >= F.col("texts") * LEAST_SHARE) | F.col("box") & (F.col("n") >= MANY_PAGES)
     templates = counts.join(sizes, "part").where(enough).select("part", "element")
@@ -211,19 +292,22 @@ def extract_text(pages: DataFrame) -> DataFrame:
     white space inside a block as single spaces. Left out are templates of the
     site (see page_templates) and what its tag or class names as menu, header,
     footer, sidebar, notice, advert, form, script, style or reader comment.
-    Null and empty pages have empty text; repeated rows are read each for
-    itself; other columns may have any name.
+    A form around most of a page is no form to fill in, and stays. Null and
+    empty pages have empty text; repeated rows are read each for itself; other
+    columns may have any name.
     """
 
     def make():
         def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
-            texts = [Page(source or "").text(set(t or ())) for source, t in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)]
+            rows = zip(*(batch.column(i).to_pylist() for i in (2, 3, 4)), strict=True)
+            texts = [Pieces.unpacked(pieces, elements).text(set(templates or ())) for pieces, elements, templates in rows]
             return pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
         return apply
 
-    rows = pages.select("page_id", "url", "html", _row()).join(page_templates(pages), "row", "left")
-    return map_slices(rows.select("page_id", "url", "html", "templates"), f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string", make)
+    parsed = _parsed(pages)
+    rows = parsed.select("row", "page_id", "url", "pieces", "elements").join(page_templates(parsed), "row", "left").drop("row")
+    return map_slices(rows, f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string", make)
 
 
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:

@@ -169,6 +169,18 @@ def test_page_text():
     assert html_text.Page("").text() == "" and html_text.Page("<div>" * 5000 + "deep").text() == "deep"
 
 
+@pytest.mark.parametrize("body,text", [
+    ('<article class="comment-enabled"><p>Kept</p></article>', "Kept"),
+    ('<div class="content no-sidebar">Kept</div><div class="site-sidebar">Gone</div>', "Kept"),
+    ('<div class="post ad-free">Kept</div><div class="top ad">Gone</div>', "Kept"),
+    ('<form id="page"><h1>Kept</h1><p>The body of the page</p><form><input>Gone</form></form>', "Kept\n\nThe body of the page"),
+    ('<p>The body of the page</p><form>Gone</form>', "The body of the page"),
+    ('<p data-note="this is hidden text">Kept</p><p hidden>Gone</p><p style="color:red; display: none">Gone</p>', "Kept"),
+])
+def test_marks_name_whole_properties(body, text):
+    assert html_text.Page(f"<title>t</title><body>{body}").text() == text
+
+
 def test_site_templates_go_without_marks(spark):
     body = "<div>Join {0} readers</div><div>Story {1} of the day</div>"
     rows = [(i, f"http://a.example/{i}", body.format("our", i)) for i in range(9)] + [(9, None, None), (10, "b", "<p>Join our readers")]
