@@ -97,26 +97,26 @@ def _text_key():
 
 
 def _sketched(docs: DataFrame, words_each: int) -> DataFrame:
-    """Every row with a number of its own, its text's key, and its set's size, key and bands; wordless texts have no bands."""
+    """Every row with a number of its own, its text's key, and its set's size, digest and bands; wordless texts have neither of these two."""
 
     def make():
         hashes = _WordHashes()
 
         def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
-            sizes, keys, bands = [], [], []
+            sizes, digests, bands = [], [], []
             for text in batch.column(3).to_pylist():
                 shingles = shingle_set(text, words_each, hashes)
                 sizes.append(len(shingles))
-                keys.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
+                digests.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
                 bands.append(band_keys(sketch(shingles)) if len(shingles) else None)
-            made = [pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
-            return pa.RecordBatch.from_arrays([*(batch.column(i) for i in range(3)), *made], ["doc_id", "at", "text_key", "n_shingles", "set", "bands"])
+            made = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
+            return pa.RecordBatch.from_arrays([*(batch.column(i) for i in range(3)), *made], ["doc_id", "at", "text_key", "n_shingles", "digest", "bands"])
 
         return apply
 
     rows = docs.select("doc_id", F.monotonically_increasing_id().alias("at"), _text_key().alias("text_key"), "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return map_slices(rows, f"doc_id {id_type}, at bigint, text_key binary, n_shingles bigint, set binary, bands array<bigint>", make)
+    return map_slices(rows, f"doc_id {id_type}, at bigint, text_key binary, n_shingles bigint, digest binary, bands array<bigint>", make)
 
 
 def _stars(distinct: DataFrame) -> DataFrame:
@@ -146,7 +146,7 @@ def _sets(docs: DataFrame, wanted: DataFrame, words_each: int) -> DataFrame:
         return apply
 
     texts = docs.select(_text_key().alias("text_key"), "text").join(wanted, "text_key").groupBy("set").agg(F.first("text").alias("text"))
-    return kept_table(map_slices(texts, "set binary, shingles array<bigint>", make), "sets")
+    return kept_table(map_slices(texts, "set bigint, shingles array<bigint>", make), "sets")
 
 
 def _parts(rows: DataFrame, key: str) -> DataFrame:
@@ -168,7 +168,7 @@ def _compare(asked: pa.Table, held: pa.Table) -> pa.Table:
     """One link from each set of ``asked`` to every other component among the ``held`` sets of its hub."""
     links = []
     sides = [{k: t[k].to_pylist() for k in ("hub", "component", "set")} | {"shingles": t["shingles"].combine_chunks()} for t in (asked, held)]
-    of_hub: dict[bytes, tuple[list[int], list[int]]] = {}
+    of_hub: dict[int, tuple[list[int], list[int]]] = {}
     for side, columns in enumerate(sides):
         for i, hub in enumerate(columns["hub"]):
             of_hub.setdefault(hub, ([], []))[side].append(i)
@@ -191,7 +191,7 @@ def _compare(asked: pa.Table, held: pa.Table) -> pa.Table:
             others = {right["component"][theirs[k]]: right["set"][theirs[k]] for k in near.tolist()}
             others.pop(left["component"][i], None)
             links += [(left["set"][i], other) for other in others.values()]
-    return pa.table({"a": pa.array([a for a, _ in links], pa.binary()), "b": pa.array([b for _, b in links], pa.binary())})
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
 def _links_beside_hubs(stars: DataFrame, sets: DataFrame, found: DataFrame) -> DataFrame:
@@ -224,7 +224,7 @@ def _links_beside_hubs(stars: DataFrame, sets: DataFrame, found: DataFrame) -> D
 
     asked = placed(members.where("apart"), "asked_blocks", "held_blocks", "own", "other")
     held = placed(members, "held_blocks", "asked_blocks", "other", "own")
-    return asked.groupBy("task").cogroup(held.groupBy("task")).applyInArrow(_compare, "a binary, b binary")
+    return asked.groupBy("task").cogroup(held.groupBy("task")).applyInArrow(_compare, "a bigint, b bigint")
 
 
 def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -239,17 +239,19 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFram
     ``text`` are read, so other columns may have any name.
     """
     known = kept_table(_sketched(docs, shingle_words), "sketches")
-    distinct = known.where("set is not null").groupBy("set").agg(F.min("text_key").alias("text_key"), F.first("bands").alias("bands"))
+    # A set is called by the number of its first row.
+    first_row = [F.min("at").alias("set"), F.min_by("text_key", "at").alias("text_key"), F.min_by("bands", "at").alias("bands")]
+    distinct = known.where("digest is not null").groupBy("digest").agg(*first_row)
     stars = _stars(distinct)
     linked = stars.select(F.explode(F.array("member", "hub")).alias("set")).distinct()
-    sets = _sets(docs, distinct.drop("bands").join(linked, "set", "left_semi"), shingle_words)
+    sets = _sets(docs, distinct.select("set", "text_key").join(linked, "set", "left_semi"), shingle_words)
     links = kept_table(_links_to_hubs(stars, sets), "links")
     links = links.unionByName(kept_table(_links_beside_hubs(stars, sets, components(links)), "more-links"))
-    group = F.coalesce("component", "set", F.encode(F.col("at").cast("string"), "utf-8"))
-    grouped = known.drop("bands", "text_key").join(components(links).withColumnRenamed("node", "set"), "set", "left").withColumn("group", group)
-    first = grouped.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "at")).alias("first"))
+    rows = known.drop("bands", "text_key").join(distinct.select("digest", "set"), "digest", "left")
+    rows = rows.join(components(links).withColumnRenamed("node", "set"), "set", "left").withColumn("group", F.coalesce("component", "set", "at"))
+    first = rows.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "at")).alias("first"))
     kept = F.col("at") == F.col("first.at")
-    return grouped.join(first, "group").select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), kept.alias("kept"))
+    return rows.join(first, "group").select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), kept.alias("kept"))
 
 
 def document_near_copies(spark: SparkSession, tables: str) -> DataFrame:
