@@ -10,18 +10,22 @@ partition field).
 Source documents are job configuration, one small document per source, so
 they are parsed on the driver exactly as any job reads its settings. Row data
 never passes through here. :func:`spec_frame` turns the parsed specs into a
-one-row-per-source DataFrame that the data jobs broadcast; its size is bounded
-by the number of configured sources, which :func:`spec_frame` checks.
+one-row-per-source DataFrame that the data jobs join; Spark broadcasts it as
+long as it is small. Reports about the documents themselves parse them in
+Spark tasks (:func:`parsed_documents`).
 """
 
 from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 # Extractor modules named in source documents and the ingestion mode each selects.
 APPEND_MODULE = "extract.extract_gcs"
@@ -31,7 +35,6 @@ MODES = {APPEND_MODULE: "append", UPSERT_MODULE: "upsert"}
 TABLE_TYPES = ("load", "cleanse", "history", "daily", "latest")
 INGESTION_TS = "ingestion_ts"
 DEFAULT_STEP_MINUTES = 5
-MAX_BROADCAST_SOURCES = 100_000
 
 _CRON_STEP = re.compile(r"^\*/(\d+)\s+\*\s+\*\s+\*\s+\*$")
 
@@ -243,10 +246,19 @@ def parse_source(key: str, text: str | None) -> SourceSpec:
 
 def load_specs(configs: DataFrame) -> dict[str, SourceSpec]:
     """Parse every row of a ``(source_key, config_json)`` table, keyed by source."""
-    rows = configs.select("source_key", "config_json").collect()
-    if len(rows) > MAX_BROADCAST_SOURCES:
-        raise ValueError(f"{len(rows)} source documents exceed the supported {MAX_BROADCAST_SOURCES}")
-    return {r["source_key"]: parse_source(r["source_key"], r["config_json"]) for r in rows}
+    return {r["source_key"]: parse_source(r["source_key"], r["config_json"]) for r in configs.select("source_key", "config_json").collect()}
+
+
+def parsed_documents(configs: DataFrame, rows_of: Callable[[SourceSpec], list[tuple]], schema: str) -> DataFrame:
+    """Parse every source document in Spark tasks and return the rows that ``rows_of`` makes of each."""
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [row for r in batch.to_pylist() for row in rows_of(parse_source(r["source_key"], r["config_json"]))]
+            yield pa.RecordBatch.from_pylist([dict(zip(arrow.names, row, strict=True)) for row in found], arrow)
+
+    arrow = to_arrow_schema(T._parse_datatype_string(schema))
+    return configs.select("source_key", "config_json").mapInArrow(parse, schema)
 
 
 def read_specs(spark: SparkSession, tables_dir: str) -> dict[str, SourceSpec]:
@@ -308,6 +320,4 @@ def spec_frame(spark: SparkSession, specs) -> DataFrame:
     text, by position. Only sources whose document parses appear.
     """
     rows = [spec_row(s) for s in (specs.values() if isinstance(specs, dict) else specs) if s.parsed]
-    if len(rows) > MAX_BROADCAST_SOURCES:
-        raise ValueError("too many sources to broadcast")
     return spark.createDataFrame(rows, SPEC_SCHEMA)

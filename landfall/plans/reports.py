@@ -14,10 +14,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from landfall.config import INGESTION_TS, SourceSpec, read_specs, spec_frame
+from landfall.config import INGESTION_TS, SourceSpec, parsed_documents, read_specs, spec_frame
 from landfall.functions.timestamps import batch_id, interval_start, micros, parse_instant, to_instant
 from landfall.operators.latest import latest_per_key, merge_by_key
 from landfall.operators.percentiles import exact_percentiles
@@ -52,32 +51,22 @@ def _selected(spark, tables_dir, specs, mode=None):
 
 def validate_source_configs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each source document checked against the config rules, before any write."""
-    specs = _specs(spark, tables_dir)
-    schema = T.StructType([
-        T.StructField("source_key", T.StringType(), False),
-        T.StructField("mode", T.StringType()),
-        T.StructField("valid", T.BooleanType(), False),
-        T.StructField("errors", T.ArrayType(T.StringType(), False), False),
-        T.StructField("warnings", T.ArrayType(T.StringType(), False), False),
-    ])
-    rows = [(s.key, s.mode, s.valid, list(s.errors), list(s.warnings)) for s in specs.values()]
-    return spark.createDataFrame(rows, schema)
+    schema = "source_key string, mode string, valid boolean, errors array<string>, warnings array<string>"
+    return parsed_documents(tb.read_table(spark, tables_dir, "source_configs"),
+                            lambda s: [(s.key, s.mode, s.valid, list(s.errors), list(s.warnings))], schema)
+
+
+def _table_order(s: SourceSpec) -> list[tuple]:
+    columns = [(f.name, s.column_order.index(f.key) + 1 if f.key in s.column_order else None) for f in s.fields]
+    if s.mode == "append":
+        columns.append((INGESTION_TS, None))
+    return [(s.key, i, name, position, s.valid) for i, (name, position) in enumerate(columns, 1)] if s.parsed else []
 
 
 def project_to_table_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Target column order of every parsed source and each column's file position."""
-    specs = _specs(spark, tables_dir)
-    rows = []
-    for s in sources_with_mode(specs):
-        names = [f.name for f in s.fields]
-        file_pos = [s.column_order.index(f.key) + 1 if f.key in s.column_order else None for f in s.fields]
-        if s.mode == "append":
-            names.append(INGESTION_TS)
-            file_pos.append(None)
-        for i, (n, p) in enumerate(zip(names, file_pos), start=1):
-            rows.append((s.key, i, n, p, s.valid))
     schema = "source_key string, position int, column_name string, file_position int, valid boolean"
-    return spark.createDataFrame(rows, schema)
+    return parsed_documents(tb.read_table(spark, tables_dir, "source_configs"), _table_order, schema)
 
 
 # ---------------------------------------------------------------- selection
@@ -179,7 +168,7 @@ def runs_by_bucket(runs: DataFrame, specs: DataFrame) -> DataFrame:
     covers turns it into an equi-join on ``(source_key, bucket)`` followed by
     the exact range filter, so no pairs outside a bucket are ever formed.
     """
-    r = runs.join(F.broadcast(specs.select("source_key", "step_us")), "source_key")
+    r = runs.join(specs.select("source_key", "step_us"), "source_key")
     first = F.unix_micros(interval_start(F.col("interval_start"), F.col("step_us")))
     last = F.unix_micros(interval_start(F.col("interval_end") - F.expr("INTERVAL 1 MICROSECOND"), F.col("step_us")))
     return r.withColumn(
@@ -206,7 +195,7 @@ def skip_empty_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     rb = runs_by_bucket(runs, sf)
     pairs = runs_with_objects(rb, _selected(spark, tables_dir, specs))
     counts = pairs.groupBy("run_id").agg(F.count(F.lit(1)).alias("files"))
-    base = runs.join(F.broadcast(sf.select("source_key")), "source_key")
+    base = runs.join(sf.select("source_key"), "source_key")
     return base.join(counts, "run_id", "left").select(
         "run_id", "source_key", "interval_start",
         F.coalesce("files", F.lit(0)).cast("long").alias("files"),
@@ -499,7 +488,7 @@ def check_required_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     sel = _selected(spark, tables_dir, specs).where(F.col("header").isNotNull())
     recs = source_records(sel, tb.records(spark, tables_dir)).where(F.col("field_count") == F.col("n_cols"))
     lines = recs.groupBy("source_key").agg(F.count(F.lit(1)).alias("lines"))
-    nulls = recs.select("source_key", "fields").join(F.broadcast(slot_df), "source_key").groupBy(
+    nulls = recs.select("source_key", "fields").join(slot_df, "source_key").groupBy(
         "source_key", "field"
     ).agg(F.count_if(F.element_at("fields", F.col("pos")).isNull()).alias("nulls"))
     return slot_df.join(lines, "source_key", "left").join(nulls, ["source_key", "field"], "left").select(

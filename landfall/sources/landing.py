@@ -62,9 +62,9 @@ def select_objects(objects: DataFrame, specs: DataFrame) -> DataFrame:
     """Every (source, object) pair the selection rule admits, ignoring time.
 
     ``specs`` is the per-source table of :func:`landfall.config.spec_frame`;
-    its size is bounded by the number of sources, so it is broadcast.
+    Spark broadcasts it as long as it is small.
     """
-    s = F.broadcast(specs.withColumnRenamed("bucket", "_bucket"))
+    s = specs.withColumnRenamed("bucket", "_bucket")
     joined = objects.join(s, objects["bucket"] == s["_bucket"], "inner").drop("_bucket")
     return joined.where(selects(F.col("object_name"), F.col("prefix"), F.col("csv_only")))
 
