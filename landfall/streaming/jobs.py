@@ -58,6 +58,8 @@ FEED_SCHEMA = T.StructType([
     T.StructField("content_type", T.StringType()),
 ])
 REJECTED_SCHEMA = T.StructType([T.StructField("interval_start", T.TimestampType()), T.StructField("invalid_rows", T.LongType())])
+#: Folder of the record of processed files in a stream's working folder.
+PROCESSED = "processed"
 _EPOCH = re.compile(r"^e(\d{12})$")
 
 
@@ -152,7 +154,11 @@ def _context(spark, tables_dir, workdir):
 
 def stream_append(spark: SparkSession, spec: SourceSpec, root: str, feed_dir: str, warehouse: Warehouse,
                   work: str, anchor_us: int = 0) -> EpochState:
-    """Ingest an append source from the arrival feed; returns the rejected-interval log."""
+    """Ingest an append source from the arrival feed; returns the rejected-interval log.
+
+    Each micro-batch ends by recording the files that it processed, see
+    :func:`processed_files`.
+    """
     spec.require_valid("append")
     info = table_info(spec, spec.target)
     warehouse.ensure_table(info)
@@ -162,26 +168,35 @@ def stream_append(spark: SparkSession, spec: SourceSpec, root: str, feed_dir: st
     n = max(len(spec.column_order), 1)
 
     def batch(df: DataFrame, epoch: int) -> None:
-        sel = select_objects(df, sf).persist()
+        newest = df.groupBy("bucket", "object_name").agg(F.max_by(F.struct(*df.columns), "updated_at").alias("object"))
+        sel = select_objects(newest.select("object.*"), sf).persist()
         try:
-            # Touched intervals come from the arrivals themselves (a handful of rows).
-            touched = sel.select(
-                F.to_date(interval_start(F.col("updated_at"), spec.step_us, anchor_us)).alias("day"),
-                batch_id(interval_start(F.col("updated_at"), spec.step_us, anchor_us)).alias("batch_id"),
-            ).distinct().collect()
-            lines = arrived_lines(spark, root, sel, n) if touched else None
+            load(sel, epoch)
+            # Written last, and over its own folder, so a replayed micro-batch is recorded once.
+            sel.select("object_id", "bucket", "object_name", "updated_at").write.mode("overwrite").parquet(f"{work}/{PROCESSED}/epoch={epoch}")
         finally:
             sel.unpersist()
+
+    def load(sel: DataFrame, epoch: int) -> None:
+        # Touched intervals come from the arrivals themselves (a handful of rows).
+        touched = sel.select(
+            F.to_date(interval_start(F.col("updated_at"), spec.step_us, anchor_us)).alias("day"),
+            batch_id(interval_start(F.col("updated_at"), spec.step_us, anchor_us)).alias("batch_id"),
+        ).distinct().collect()
+        lines = arrived_lines(spark, root, sel, n) if touched else None
         if lines is None:
             return
         staged = lines.withColumn(INGESTION_TS, interval_start(F.col("updated_at"), spec.step_us, anchor_us))
         staged = staged.select(F.to_date(INGESTION_TS).alias("day"), F.lit(epoch).alias("epoch"),
-                               batch_id(F.col(INGESTION_TS)).alias("batch_id"), INGESTION_TS, "fields",
+                               batch_id(F.col(INGESTION_TS)).alias("batch_id"), INGESTION_TS, "object_id", "fields",
                                "field_count", "valid")
         write_staging(staged, staging)
         days = sorted({r["day"] for r in touched})
         all_lines = (spark.read.parquet(staging).where(F.col("day").isin(days))
-                     .where(F.col("batch_id").isin([r["batch_id"] for r in touched]))).persist()
+                     .where(F.col("batch_id").isin([r["batch_id"] for r in touched])))
+        # Of an object that was announced again, the lines read last count.
+        last = all_lines.groupBy("batch_id", "object_id").agg(F.max("epoch").alias("epoch"))
+        all_lines = all_lines.join(last, ["batch_id", "object_id", "epoch"], "left_semi").persist()
         try:
             status = all_lines.groupBy(F.unix_micros(INGESTION_TS).alias("start")).agg(
                 F.count_if(~F.col("valid")).alias("invalid_rows")).collect()
@@ -204,6 +219,14 @@ def stream_append(spark: SparkSession, spec: SourceSpec, root: str, feed_dir: st
     return rejected
 
 
+def processed_files(spark: SparkSession, work: str) -> DataFrame:
+    """The record that an append stream keeps: every file it processed, with the micro-batch (``epoch``) that did."""
+    schema = "object_id bigint, bucket string, object_name string, updated_at timestamp, epoch bigint"
+    if not Files(spark).exists(f"{work}/{PROCESSED}"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{work}/{PROCESSED}")
+
+
 def stream_append_messages(spark: SparkSession, tables_dir: str, landing_root: str, feed_dir: str,
                            source_key: str = "sg_chat", workdir: str | None = None) -> DataFrame:
     """Stream an append source into its load table; returns the load table."""
@@ -422,6 +445,6 @@ def stream_freshness_by_source(spark: SparkSession, tables_dir: str, landing_roo
 
 
 __all__ = [
-    "EpochState", "arrivals", "stream_append", "stream_append_messages", "stream_distinct_messages",
+    "EpochState", "arrivals", "processed_files", "stream_append", "stream_append_messages", "stream_distinct_messages",
     "stream_freshness_by_source", "stream_interval_counts", "stream_upsert", "stream_upsert_comments",
 ]
