@@ -89,9 +89,25 @@ def test_exact_copies(docs):
             groups["".join(WORD.findall(t or ""))].append((-len(t or ""), i))
     expected = Counter((i, min(g)[1], len(g)) for g in groups.values() for _, i in g)
     assert by_id(rows, "keep_id", "group_size") == expected
-    history = exact_copies.build_history(exact_copies.digests_of(docs.where("doc_id = 1")))
-    again = {r.doc_id: r.keep_id for r in exact_copies.find_copies(docs.where("doc_id in (2, 9)"), history).collect()}
-    assert again == {2: 1, 9: 9}
+    assert sum(r.kept for r in rows) == len(groups)
+
+
+def test_one_row_of_equal_texts_stays_though_ids_repeat(spark):
+    rows = [(1, "a b"), (1, "a  b"), (1, "a  b"), (2, "ab"), (None, "c"), (None, "c"), (3, None), (3, "")]
+    found = exact_copies.find_copies(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert by_id(found, "keep_id", "group_size") == Counter({(1, 1, 4): 3, (2, 1, 4): 1, (None, None, 2): 2, (3, 3, 2): 2})
+    assert Counter(r.doc_id for r in found if r.kept) == Counter([1, None, 3])
+
+
+def test_copies_of_earlier_documents_join_their_groups(spark):
+    texts = ["one text", "onetext", "another", "one  text", "new", "n e w", "another", ""]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    history = exact_copies.build_history(exact_copies.digests_of(rows.where("doc_id < 3")))
+    found = exact_copies.find_copies(rows.where("doc_id >= 3"), history).collect()
+    whole = {r.doc_id: r.group_size for r in exact_copies.find_copies(rows).collect()}
+    assert all(r.group_size == whole[r.doc_id] for r in found)
+    # Documents 0 and 2 stayed earlier, so their copies go, even a longer one.
+    assert {r.doc_id: (r.keep_id, r.kept) for r in found} == {3: (0, False), 4: (5, False), 5: (5, True), 6: (2, False), 7: (7, True)}
 
 
 def test_perfect_hash_has_a_slot_for_each_digest():
