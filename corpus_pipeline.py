@@ -14,51 +14,71 @@ from pyspark.sql import functions as F
 from landfall.llm import exact_copies, mixing, packing, quality_model, simhash
 from landfall.llm.text import kept_table, table
 
+#: Seed of the order in which mixed documents are written.
+ORDER_SEED = 42
+
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """Give rows an id of their own: documents may repeat ids or have none."""
-    numbered = docs.withColumn("_row", F.struct("doc_id", F.monotonically_increasing_id().alias("at")))
-    return kept_table(numbered, "numbered")
+    """Rows as ``row``, an id of their own (documents may repeat ids or have none), and ``document``, all their columns."""
+    row = F.struct("doc_id", F.monotonically_increasing_id().alias("at"))
+    return kept_table(docs.select(row.alias("row"), F.struct("*").alias("document")), "numbered")
 
 
 def _by_row(numbered: DataFrame) -> DataFrame:
     """The operators' view of numbered rows."""
-    return numbered.select(F.col("_row").alias("doc_id"), "text")
+    return numbered.select(F.col("row").alias("doc_id"), "document.source", "document.text")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that the quality classifier rejects."""
+    """Leave out documents that the quality classifier rejects.
+
+    Null texts are scored as empty ones. Without labels the model knows no
+    bad documents, and each row is judged for itself, repeated or not.
+    """
     model = quality_model.fit_quality_model(docs, table(spark, sf_dir, "labels"))
     return docs.where(quality_model.quality_score(model, "text") >= quality_model.KEEP_SCORE)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with the same text, leave the longest."""
+    """Of documents with the same text, leave the longest, then the one with the smallest id.
+
+    White space doesn't count, and all null and empty texts are the same
+    text. One row stays of rows that are equal throughout.
+    """
     docs = _numbered(docs)
-    kept = exact_copies.find_copies(_by_row(docs)).where("kept").select(F.col("doc_id").alias("_row"))
-    return docs.join(kept, "_row", "left_semi").drop("_row")
+    kept = exact_copies.find_copies(_by_row(docs)).where("kept").select(F.col("doc_id").alias("row"))
+    return docs.join(kept, "row", "left_semi").select("document.*")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near-duplicate documents, leave the one with the smallest id."""
+    """Of near-duplicate documents, leave the one with the smallest id; null ids come first.
+
+    Texts without words are near-duplicates of each other.
+    """
     docs = _numbered(docs)
     groups = simhash.near_duplicate_groups(_by_row(docs))
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
-    return docs.join(kept, "_row", "left_semi").drop("_row")
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row"))
+    return docs.join(kept, "row", "left_semi").select("document.*")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and leave out documents so that sources meet their target weights."""
+    """Repeat and leave out documents so that sources meet their target weights.
+
+    A null source is one of its own, and texts without words stay as they
+    are. Documents are written in a seeded order, so that the repetitions of
+    one don't end up in the same training sequence.
+    """
     docs = _numbered(docs)
-    taken = mixing.mix(docs.select(F.col("_row").alias("doc_id"), "source", "text"))
+    taken = mixing.mix(_by_row(docs))
     # A last repetition that is only partly wanted counts as one from half of the document on.
     times = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(1).cast("int")
-    times = taken.select(F.col("doc_id").alias("_row"), times.alias("_times")).where("_times > 0")
-    return docs.join(times, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).drop("_row", "_times", "_copy")
+    times = taken.select(F.col("doc_id").alias("row"), times.alias("times")).where("times > 0")
+    repeated = docs.join(times, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), "times")))
+    return repeated.sortWithinPartitions(F.xxhash64(F.lit(ORDER_SEED), "row", "copy")).select("document.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents' tokens into training sequences."""
+    """Pack the documents' tokens into training sequences; a null or empty text gives its end token alone."""
     return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 

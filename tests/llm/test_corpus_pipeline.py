@@ -21,8 +21,8 @@ def corpus(spark, tmp_path_factory):
     bad = [(100 + i, JUNK.format(i) * 20, "s0") for i in range(60)]
     copies = [(200 + i, "  " + prose(i).replace(" ", "\n"), "s1") for i in range(5)] + [good[7], good[7]]
     odd = [(300, None, None), (301, "", "s2"), (None, prose(61), "s2"), (302, prose(62), None)]
-    rows = [(*r, "en", 1, 2) for r in good + bad + copies + odd]
-    spark.createDataFrame(rows, "doc_id bigint, text string, source string, lang string, size int, target int").write.parquet(f"{folder}/documents.parquet")
+    rows = [(*r, "en", 1, 2, 3, 4) for r in good + bad + copies + odd]
+    spark.createDataFrame(rows, "doc_id bigint, text string, source string, lang string, size int, target int, row int, copy int").write.parquet(f"{folder}/documents.parquet")
     labels = [(i, 1, 0) for i in range(60)] + [(100 + i, 0, 0) for i in range(60)]
     spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
     return folder
@@ -43,6 +43,15 @@ def test_each_stage_takes_effect(spark, corpus):
     assert max(ids["mixing"].count(i) for i in set(ids["mixing"])) <= 2
 
 
+def test_repetitions_are_written_apart(spark, corpus):
+    rows = [(i, prose(i), "small" if i < 40 else "large") for i in range(200)]
+    mixed = corpus_pipeline.mixed(spark, spark.createDataFrame(rows, "doc_id bigint, text string, source string").coalesce(1), corpus)
+    parts = [[r.doc_id for r in part] for part in mixed.rdd.glom().collect()]
+    repeated = sum(len(p) - len(set(p)) for p in parts)
+    together = sum(a == b for p in parts for a, b in zip(p, p[1:]))
+    assert repeated >= 40 and together <= repeated / 5
+
+
 def test_run_packs_what_the_stages_leave(spark, corpus):
     pieces = corpus_pipeline.run(spark, corpus).collect()
     filled = {}
