@@ -87,10 +87,12 @@ class SourceSpec:
     retries: int | None = None
     errors: tuple[str, ...] = ()
     warnings: tuple[str, ...] = field(default_factory=tuple)
+    #: The module isn't a standard one but names a reader that the run supplies.
+    own_reader: bool = False
 
     @property
     def mode(self) -> str | None:
-        return MODES.get(self.module_name)
+        return "append" if self.own_reader else MODES.get(self.module_name)
 
     @property
     def valid(self) -> bool:
@@ -162,8 +164,12 @@ def _step(schedule) -> int:
     return int(m.group(1)) if m and int(m.group(1)) > 0 else DEFAULT_STEP_MINUTES
 
 
-def parse_source(key: str, text: str | None) -> SourceSpec:
-    """Parse one source document and check it against the config rules."""
+def parse_source(key: str, text: str | None, own_readers: bool = False) -> SourceSpec:
+    """Parse one source document and check it against the config rules.
+
+    With ``own_readers`` a module that isn't a standard one makes an append
+    source whose records come from a reader of that name.
+    """
     try:
         doc = json.loads(text) if text is not None else None
     except (TypeError, ValueError):
@@ -195,7 +201,8 @@ def parse_source(key: str, text: str | None) -> SourceSpec:
     schema_keys = {f.key for f in fields}
 
     errors: set[str] = set()
-    mode = MODES.get(module)
+    own_reader = own_readers and isinstance(module, str) and module not in MODES
+    mode = "append" if own_reader else MODES.get(module)
     if mode is None:
         errors.add("unknown_module")
     if any(c not in schema_keys for c in column_order):
@@ -241,12 +248,13 @@ def parse_source(key: str, text: str | None) -> SourceSpec:
         retries=dag.get("retries"),
         errors=tuple(sorted(errors)),
         warnings=tuple(sorted(warnings)),
+        own_reader=own_reader,
     )
 
 
-def load_specs(configs: DataFrame) -> dict[str, SourceSpec]:
+def load_specs(configs: DataFrame, own_readers: bool = False) -> dict[str, SourceSpec]:
     """Parse every row of a ``(source_key, config_json)`` table, keyed by source."""
-    return {r["source_key"]: parse_source(r["source_key"], r["config_json"]) for r in configs.select("source_key", "config_json").collect()}
+    return {r["source_key"]: parse_source(r["source_key"], r["config_json"], own_readers) for r in configs.select("source_key", "config_json").collect()}
 
 
 def parsed_documents(configs: DataFrame, rows_of: Callable[[SourceSpec], list[tuple]], schema: str) -> DataFrame:

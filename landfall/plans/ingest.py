@@ -21,6 +21,7 @@ interval.
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,7 @@ from landfall.functions.timestamps import batch_id, interval_start, to_instant
 from landfall.operators.latest import latest_per_key, merge_by_key
 from landfall.operators.records import validate_rows, named, typed
 from landfall.sinks import TableInfo, Warehouse, table_info
-from landfall.sources.landing import hidden_folders, manifest, scan_csv
+from landfall.sources.landing import RecordReader, hidden_folders, manifest, scan_csv, scan_records
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +57,7 @@ class BatchRejected(ValueError):
 
 
 def scan_lines(spark: SparkSession, root: str, spec: SourceSpec, inventory: DataFrame, start=None, end=None,
-               objects: bool = True) -> DataFrame:
+               objects: bool = True, read: RecordReader | None = None) -> DataFrame:
     """Every data line of the source's files, checked.
 
     Columns: ``object_name, file_time, row_no, fields, field_count, valid,
@@ -66,10 +67,14 @@ def scan_lines(spark: SparkSession, root: str, spec: SourceSpec, inventory: Data
     are then dropped. Loading jobs pass ``objects=False``: they need neither,
     which saves two shuffles of every line, and take the interval from the
     file's modification time (the same interval: bounds are whole
-    milliseconds).
+    milliseconds). ``read`` takes the place of the CSV reader.
     """
     man = manifest(spark, inventory, spec, start, end)
-    lines = scan_csv(spark, root, spec, start, end, line_numbers=objects, also=hidden_folders(man, spec))
+    also = hidden_folders(man, spec)
+    if read is None:
+        lines = scan_csv(spark, root, spec, start, end, line_numbers=objects, also=also)
+    else:
+        lines = scan_records(spark, root, spec, read, start, end, also)
     if not objects:
         return validate_rows(lines.withColumn("updated_at", F.col("file_time")), spec)
     return validate_rows(lines.join(man.select("object_id", "object_name", "updated_at"), "object_name"), spec)
@@ -272,7 +277,7 @@ def interval_summary(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def backfill_append(spark: SparkSession, spec: SourceSpec, root: str, inventory: DataFrame, warehouse: Warehouse,
-                    start, end, only: DataFrame | None = None, anchor_us: int = 0) -> DataFrame:
+                    start, end, only: DataFrame | None = None, anchor_us: int = 0, read: RecordReader | None = None) -> DataFrame:
     """Load ``[start, end)`` as one batch per schedule interval, in one pass.
 
     ``only`` (a DataFrame with ``interval_start``) restricts the load to those
@@ -285,7 +290,7 @@ def backfill_append(spark: SparkSession, spec: SourceSpec, root: str, inventory:
     info = target_info(spec)
     warehouse.ensure_table(info)
     files = with_batch(manifest(spark, inventory, spec, start, end), spec, anchor_us=anchor_us)
-    lines = with_batch(scan_lines(spark, root, spec, inventory, start, end, objects=False), spec, anchor_us=anchor_us)
+    lines = with_batch(scan_lines(spark, root, spec, inventory, start, end, objects=False, read=read), spec, anchor_us=anchor_us)
     if only is not None:
         keep = only.select(F.col("interval_start").alias(INGESTION_TS)).distinct()
         files = files.join(keep, INGESTION_TS, "left_semi")
@@ -305,6 +310,34 @@ def backfill_append(spark: SparkSession, spec: SourceSpec, root: str, inventory:
         lines.unpersist()
 
 
+def backfill_sources(spark: SparkSession, specs: dict[str, SourceSpec], root: str, inventory: DataFrame, warehouse: Warehouse,
+                     start, end, readers: Mapping[str, RecordReader], anchor_us: int = 0) -> list[BatchOutcome]:
+    """Load a range for every valid append source, each with the reader that its document names.
+
+    ``readers`` has the user's readers by module name; sources with the
+    standard module read CSV. All tables are provided first. A source whose
+    reader is missing, or that fails otherwise, is reported and leaves the
+    others alone.
+    """
+    mine = {key: s for key, s in specs.items() if s.valid and s.mode == "append"}
+    ready, outcomes = {s.key for s in provision_all(warehouse, mine)}, []
+    for spec in mine.values():
+        outcome = BatchOutcome(spec.key, "failed", None, None)
+        if spec.own_reader and spec.module_name not in readers:
+            log.error("source %s names the reader %s, which isn't supplied", spec.key, spec.module_name)
+            outcome = BatchOutcome(spec.key, "no_reader", None, None)
+        elif spec.key in ready:
+            try:
+                done = backfill_append(spark, spec, root, inventory, warehouse, start, end, anchor_us=anchor_us,
+                                       read=readers.get(spec.module_name))
+                files, rows, bad = done.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("files", "rows", "invalid_rows")]).first()
+                outcome = BatchOutcome(spec.key, "loaded" if files else "no_files", files, rows, bad)
+            except Exception:
+                log.exception("source %s failed", spec.key)
+        outcomes.append(outcome)
+    return outcomes
+
+
 def run_span(runs: DataFrame) -> tuple[int | None, int | None]:
     """The first start and last end of the runs' intervals, in microseconds; nulls without runs."""
     return tuple(runs.agg(F.unix_micros(F.min("interval_start")), F.unix_micros(F.max("interval_end"))).first())

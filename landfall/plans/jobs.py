@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +20,11 @@ from pyspark.sql import functions as F
 
 from landfall.config import INGESTION_TS, SourceSpec, read_specs
 from landfall.functions.timestamps import batch_id, micros, parse_instant, to_instant
-from landfall.plans import layers
+from landfall.plans import changes, layers
 from landfall.plans.ingest import (
     BatchRejected,
     backfill_append,
+    backfill_sources,
     change_summary,
     file_order,
     ingest_append,
@@ -42,7 +44,7 @@ from landfall.plans.ingest import (
 from landfall.session import configure, new_workspace
 from landfall.sinks import Warehouse, table_info
 from landfall.sources import tables as tb
-from landfall.sources.landing import manifest
+from landfall.sources.landing import RecordReader, manifest
 
 log = logging.getLogger(__name__)
 
@@ -150,6 +152,29 @@ def backfill_append_range(spark: SparkSession, tables_dir: str, landing_root: st
     return wh.read(target_info(spec))
 
 
+def ingest_named_extractors(spark: SparkSession, specs: dict[str, SourceSpec], inventory: DataFrame, landing_root: str,
+                            readers: Mapping[str, RecordReader], start=SPAN_START, end=SPAN_END,
+                            warehouse: Warehouse | None = None) -> DataFrame:
+    """Load a range of every append source with the reader it names; return the rows of all load tables by source.
+
+    Parse ``specs`` with ``own_readers``. What became of each source is logged.
+    """
+    wh = warehouse or fresh_warehouse(spark)
+    for outcome in backfill_sources(spark, specs, landing_root, inventory, wh, start, end, readers, micros(start)):
+        log.info("%s", outcome)
+    infos = [(s.key, target_info(s)) for s in specs.values() if s.valid and s.mode == "append"]
+    tables = [wh.read(info).select(F.lit(key).alias("source_key"), "*") for key, info in infos if wh.has_table(info)]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
+def publish_latest_changes(spark: SparkSession, tables_dir: str, landing_root: str, source_key: str = "sg_chat") -> DataFrame:
+    """Load a source's batches and publish how each changed the newest version of its messages."""
+    spec, wh, load = build_load(spark, tables_dir, landing_root, source_key)
+    info = changes.changes_info(table_info(spec, spec.table_of_type("latest")))
+    changes.publish_changes(wh, info, load)
+    return wh.read(info)
+
+
 def backfill_report(spark: SparkSession, tables_dir: str, landing_root: str, source_key: str = "sg_chat",
                     start=SPAN_START, end=SPAN_END, warehouse: Warehouse | None = None) -> DataFrame:
     """The per-interval outcome of a backfill, including intervals rejected for invalid lines."""
@@ -266,7 +291,11 @@ def stamp_ingestion_time(spark: SparkSession, tables_dir: str, landing_root: str
 
 def append_rows_by_name(spark: SparkSession, tables_dir: str, landing_root: str, source_key: str = "sg_chat",
                         warehouse: Warehouse | None = None) -> DataFrame:
-    """Append the valid lines of the whole span, stamped per interval, matching columns by name."""
+    """Append the valid lines of the whole span, stamped per interval, matching columns by name.
+
+    Files are added to the load table, and none that it has is read or
+    rewritten. Running again appends the lines again.
+    """
     specs, inv, wh = _setup(spark, tables_dir, warehouse)
     spec = specs[source_key]
     if not spec.valid:
@@ -274,9 +303,7 @@ def append_rows_by_name(spark: SparkSession, tables_dir: str, landing_root: str,
     info = target_info(spec)
     wh.ensure_table(info)
     staged = with_batch(scan_lines(spark, landing_root, spec, inv, objects=False), spec).where("valid")
-    rows = load_rows(staged, spec)
-    table = wh.read(info)
-    wh.write_batches(info, table.unionByName(rows).select(*info.columns))
+    wh.write_batches(info, load_rows(staged, spec), add=True)
     return wh.read(info)
 
 

@@ -278,8 +278,8 @@ class Warehouse:
         if self.spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() != "dynamic":
             raise RuntimeError("dynamic partition overwrite is required")
 
-    def write_batches(self, info: TableInfo, rows: DataFrame) -> None:
-        """Replace the ``(p_date, batch_id)`` partitions present in ``rows``.
+    def write_batches(self, info: TableInfo, rows: DataFrame, add: bool = False) -> None:
+        """Replace the ``(p_date, batch_id)`` partitions present in ``rows``, or only ``add`` files to them.
 
         ``rows`` has the table's columns including ``ingestion_ts``; batches not
         in ``rows`` keep their rows.
@@ -293,7 +293,7 @@ class Warehouse:
         # One writer per batch partition keeps one file per batch; AQE still
         # splits a batch whose rows would overload one task.
         out = out.hint("rebalance", P_DATE, BATCH_ID)
-        out.write.insertInto(self.qualified(info.dataset, info.name), overwrite=True)
+        out.write.insertInto(self.qualified(info.dataset, info.name), overwrite=not add)
 
     def clear_batch(self, info: TableInfo, ts) -> None:
         """Remove every row stamped ``ts`` (only its day's batch partition is touched).

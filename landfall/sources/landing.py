@@ -23,10 +23,10 @@ with their true field count so that validation can reject them.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -38,6 +38,10 @@ from landfall.functions.timestamps import batch_id, interval_start, to_instant
 # empty field is null, every quoted empty field stays an empty string.
 NULL_MARKER = "\u0000\u0001landfall-null\u0001\u0000"
 CORRUPT = "_corrupt_record"
+
+#: Reads files of a format of its own. It gets a prepared reader and the folders to read, and returns a row for each
+#: record: ``fields`` (array of strings), and ``file_path`` and ``file_modification_time`` of Spark's ``_metadata``.
+RecordReader = Callable[[DataFrameReader, list[str]], DataFrame]
 # A quoted CSV value with doubled inner quotes; possessive to bound backtracking.
 QUOTED_VALUE = r'"(?:[^"]++|"")*+"'
 
@@ -97,7 +101,7 @@ def _reader(spark: SparkSession, n_cols: int, multiline: bool = True):
         + [T.StructField(CORRUPT, T.StringType())]
     )
     return (
-        spark.read.schema(schema)
+        open_files(spark).schema(schema)
         .option("header", "true")
         .option("multiLine", str(multiline).lower())
         .option("escape", '"')
@@ -107,7 +111,13 @@ def _reader(spark: SparkSession, n_cols: int, multiline: bool = True):
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("encoding", "UTF-8")
-        .option("recursiveFileLookup", "true")
+    )
+
+
+def open_files(spark: SparkSession) -> DataFrameReader:
+    """A reader of all files below the folders it is given, whatever their names."""
+    return (
+        spark.read.option("recursiveFileLookup", "true")
         # Object names contain ':'; the checksum file system cannot build
         # their side-file paths, so local roots use the raw file system.
         .option("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
@@ -158,16 +168,19 @@ def _folder(spec: SourceSpec) -> str:
     return prefix[: prefix.rfind("/") + 1]
 
 
+def _taken(raw: DataFrame, name: Column, time: Column, prefix: str | None, csv_only: bool, start=None, end=None) -> DataFrame:
+    """The records of selected files, in the interval if one is given."""
+    if prefix is not None:
+        raw = raw.where(selects(name, F.lit(prefix), F.lit(csv_only)))
+    return raw if start is None or end is None else raw.where(in_interval(time, start, end))
+
+
 def _finish(raw: DataFrame, root: str, bucket: str, n: int, prefix: str | None, csv_only: bool,
             start=None, end=None, line_numbers: bool = True) -> DataFrame:
     name = object_name_of(F.col("_metadata.file_path"), root, bucket)
     # Filters on _metadata only, applied to the scan itself, prune whole files
     # before any is opened; they must come before the line-order projection.
-    if prefix is not None:
-        raw = raw.where(selects(name, F.lit(prefix), F.lit(csv_only)))
-    if start is not None and end is not None:
-        raw = raw.where(in_interval(F.col("_metadata.file_modification_time"), start, end))
-    df = raw.select(
+    df = _taken(raw, name, F.col("_metadata.file_modification_time"), prefix, csv_only, start, end).select(
         *[F.col(f"_c{i}") for i in range(1, n + 1)],
         F.col(CORRUPT),
         name.alias("object_name"),
@@ -211,11 +224,30 @@ def scan_csv(
     no shuffle is needed.
     """
     n = max(len(spec.column_order), 1)
-    base = f"{root.rstrip('/')}/{spec.bucket}"
-    raw = _reader(spark, n).csv([f"{base}/{_folder(spec)}".rstrip("/"), *(escape_glob(f"{base}/{x}".rstrip("/")) for x in also)])
+    raw = _reader(spark, n).csv(_folders(root, spec, also))
     return _finish(raw, root, spec.bucket, n, spec.prefix or "", spec.csv_only, start, end, line_numbers)
 
 
+def _folders(root: str, spec: SourceSpec, also: Sequence[str]) -> list[str]:
+    base = f"{root.rstrip('/')}/{spec.bucket}"
+    return [f"{base}/{_folder(spec)}".rstrip("/"), *(escape_glob(f"{base}/{x}".rstrip("/")) for x in also)]
+
+
+def scan_records(spark: SparkSession, root: str, spec: SourceSpec, read: RecordReader, start=None, end=None,
+                 also: Sequence[str] = ()) -> DataFrame:
+    """The columns of :func:`scan_csv` for files that only ``read`` understands, without line numbers.
+
+    The reader says nothing about selection: its records are kept or left out
+    by their file's name and time, as CSV lines are. A record without fields
+    has none, and so never passes validation.
+    """
+    raw = read(open_files(spark), _folders(root, spec, also))
+    name, time = object_name_of(F.col("file_path"), root, spec.bucket), F.col("file_modification_time")
+    return _taken(raw, name, time, spec.prefix or "", spec.csv_only, start, end).select(
+        name.alias("object_name"), time.alias("file_time"), F.lit(None).cast("int").alias("row_no"),
+        "fields", F.coalesce(F.array_size("fields"), F.lit(0)).alias("field_count"))
+
+
 def read_objects(spark: SparkSession, root: str, bucket: str, names: list[str], n_cols: int) -> DataFrame:
     """Read exactly the named objects of one bucket (no folder listing).
 
