@@ -269,8 +269,8 @@ def parsed_documents(configs: DataFrame, rows_of: Callable[[SourceSpec], list[tu
     return configs.select("source_key", "config_json").mapInArrow(parse, schema)
 
 
-def read_specs(spark: SparkSession, tables_dir: str) -> dict[str, SourceSpec]:
-    return load_specs(spark.read.parquet(f"{tables_dir}/source_configs.parquet"))
+def read_specs(spark: SparkSession, tables_dir: str, own_readers: bool = False) -> dict[str, SourceSpec]:
+    return load_specs(spark.read.parquet(f"{tables_dir}/source_configs.parquet"), own_readers)
 
 
 def spark_type(type_name: str) -> str:
