@@ -17,6 +17,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from landfall.config import INGESTION_TS, SourceSpec, read_specs
 from landfall.functions.timestamps import batch_id, micros, parse_instant, to_instant
@@ -343,7 +344,8 @@ def select_batch(wh: Warehouse, info, ts) -> DataFrame:
     t = to_instant(ts)
     df = wh.read_with_partitions(info)
     return df.where(
-        (F.col("p_date") == F.lit(t.date())) & (F.col("batch_id") == batch_id_text(t))
+        (F.col("p_date") == F.lit(t.date()))
+        & (F.col("batch_id") == wh.compacted_days(info).get(t.date().isoformat(), batch_id_text(t)))
         & (F.col(INGESTION_TS) == F.lit(t))
     ).select(*info.columns)
 
@@ -410,6 +412,23 @@ def load_table_compaction_plan(warehouse: Warehouse, specs: dict[str, SourceSpec
     return reduce(DataFrame.unionByName, plans, warehouse.spark.createDataFrame([], schema))
 
 
+def compact_load_tables(warehouse: Warehouse, specs: dict[str, SourceSpec]) -> DataFrame:
+    """Compact each day of every load table into one data file; return each batch's rows and where they lie.
+
+    ``file_batches`` counts the batches in the same file. Running it again
+    writes nothing, and a job that stops midway leaves every row in place.
+    """
+    batches = []
+    for spec in (s for s in specs.values() if s.valid and s.mode == "append"):
+        info = target_info(spec)
+        warehouse.compact(info)
+        rows = warehouse.read_with_partitions(info).groupBy(INGESTION_TS, F.col("_metadata.file_path").alias("file")).agg(F.count("*").alias("rows"))
+        counted = rows.withColumn("file_batches", F.count("*").over(Window.partitionBy("file")))
+        batches.append(counted.select(F.lit(spec.key).alias("source_key"), INGESTION_TS, "rows", "file", "file_batches"))
+    schema = "source_key string, ingestion_ts timestamp, rows bigint, file string, file_batches bigint"
+    return reduce(DataFrame.unionByName, batches, warehouse.spark.createDataFrame([], schema))
+
+
 def check_batch_quality(spark: SparkSession, tables_dir: str, landing_root: str, source_key: str = "sg_chat") -> DataFrame:
     """Profile every interval's batch before loading: invalid lines by reason, duplicates, pass."""
     specs, inv, _ = _setup(spark, tables_dir, None)

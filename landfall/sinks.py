@@ -13,6 +13,9 @@ Layouts:
   ``ingestion_ts``) and then ``batch_id``. Replacing one batch is one dynamic
   partition overwrite of ``(p_date, batch_id)``: the other batches of the
   day are never touched, and a failed write leaves the old rows in place.
+  A day that was compacted has one partition for all of its batches instead.
+  A file in ``_days`` names it, and each change writes a new partition and
+  then a new file, so readers see the day either as it was or as it is.
 * ``cleanse`` and ``history`` tables are partitioned by ``p_date`` of their
   partition field and rewritten one touched day at a time.
 * keyed targets (upserts) and the ``daily``/``latest`` tables are
@@ -26,10 +29,11 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,6 +44,7 @@ P_DATE = "p_date"
 BATCH_ID = "batch_id"
 RESERVED = (P_DATE, BATCH_ID)
 META = "_table.json"
+DAYS = "_days"
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 _MARKED = re.compile(r"__u[0-9a-f]+$")
 _VERSION = re.compile(r"^v(\d{6})$")
@@ -259,17 +264,18 @@ class Warehouse:
                 f"PARTITIONED BY ({by}) LOCATION '{path}'"
             )
             self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+            if info.type == "load":
+                self._unlist_superseded(info)
 
     def read(self, info: TableInfo) -> DataFrame:
         """The table's declared columns (partition helpers hidden)."""
-        self._register(info)
-        self.spark.sql(f"REFRESH TABLE {self.qualified(info.dataset, info.name)}")
-        return self.spark.table(self.qualified(info.dataset, info.name)).select(*info.columns)
+        return self.read_with_partitions(info).select(*info.columns)
 
     def read_with_partitions(self, info: TableInfo) -> DataFrame:
         self._register(info)
         self.spark.sql(f"REFRESH TABLE {self.qualified(info.dataset, info.name)}")
-        return self.spark.table(self.qualified(info.dataset, info.name))
+        rows = self.spark.table(self.qualified(info.dataset, info.name))
+        return rows.where(self._in_use(info)) if info.type == "load" else rows
 
     # ------------------------------------------------------------ load tables
 
@@ -285,6 +291,11 @@ class Warehouse:
         in ``rows`` keep their rows.
         """
         self._dynamic()
+        compacted = [date.fromisoformat(d) for d in self.compacted_days(info)]
+        if compacted:
+            there = F.to_date(INGESTION_TS).isin(compacted)
+            self._write_into_days(info, rows.where(there), add)
+            rows = rows.where(~there)
         out = rows.select(
             *info.columns,
             F.to_date(F.col(INGESTION_TS)).alias(P_DATE),
@@ -304,6 +315,11 @@ class Warehouse:
         name = self.qualified(info.dataset, info.name)
         day = t.strftime("%Y-%m-%d")
         bid = batch_id_text(t)
+        if day in self.compacted_days(info):
+            rows = self.read_with_partitions(info).where(F.col(P_DATE) == F.lit(t.date()))
+            if not rows.where(F.col(INGESTION_TS) == F.lit(t)).isEmpty():
+                self._write_whole_days(info, rows.where(F.col(INGESTION_TS) != F.lit(t)), [t.date()])
+            return
         if not self.exists(f"{self.table_path(info.dataset, info.name)}/{P_DATE}={day}/{BATCH_ID}={bid}"):
             return
         nulls = ", ".join(f"CAST(NULL AS {t}) AS {quote(c)}" for c, t in zip(info.columns, info.types))
@@ -312,6 +328,90 @@ class Warehouse:
             f"SELECT {nulls} WHERE 1 = 0"
         )
 
+    # ------------------------------------------------------------ compacted days
+
+    def compacted_days(self, info: TableInfo) -> dict[str, str]:
+        """The days of a load table that have one partition for all batches, with its ``batch_id``."""
+        folder = f"{self.table_path(info.dataset, info.name)}/{DAYS}"
+        states = sorted(n for n in self._children(folder) if n.endswith(".json"))
+        return json.loads(self._read_text(f"{folder}/{states[-1]}")) if states else {}
+
+    def _in_use(self, info: TableInfo) -> Column:
+        """Whether readers take a partition: a compacted day's only one, and the batches of other days."""
+        days = self.compacted_days(info)
+        of_batch = ~F.contains(F.col(BATCH_ID), F.lit("_"))
+        if not days:
+            return of_batch
+        return (of_batch & ~F.col(P_DATE).isin([date.fromisoformat(d) for d in days])) | F.col(BATCH_ID).isin(list(days.values()))
+
+    def compact(self, info: TableInfo) -> None:
+        """Bring all rows of each UTC day of a load table into one data file, sorted by batch.
+
+        Days that have one file already are left alone, so a second run writes
+        nothing. One task writes a day: this is for feeds of many small
+        batches. Batches can be replaced and cleared as before, which then
+        writes their day's file again.
+        """
+        rows = self.read_with_partitions(info)
+        files = rows.groupBy(P_DATE).agg(F.count_distinct(F.col("_metadata.file_path")).alias("files"))
+        days = [r[P_DATE] for r in files.where("files > 1").collect()]
+        if days:
+            self._write_whole_days(info, rows.where(F.col(P_DATE).isin(days)), days)
+        else:
+            self._empty_partitions(info)
+
+    def _write_into_days(self, info: TableInfo, rows: DataFrame, add: bool) -> None:
+        """Replace the batches of ``rows`` in their compacted days, or ``add`` the rows to them."""
+        days = [r["day"] for r in rows.select(F.to_date(INGESTION_TS).alias("day")).distinct().collect()]
+        if days:
+            kept = self.read_with_partitions(info).where(F.col(P_DATE).isin(days)).select(*info.columns)
+            if not add:
+                kept = kept.join(rows.select(INGESTION_TS).distinct(), INGESTION_TS, "left_anti")
+            self._write_whole_days(info, kept.unionByName(rows.select(*info.columns)), days)
+
+    def _write_whole_days(self, info: TableInfo, rows: DataFrame, days: list[date]) -> None:
+        """Make ``rows`` all that ``days`` hold, in a new partition a day that no reader sees before all are written."""
+        self._dynamic()
+        mark = uuid.uuid4().hex
+        names = {day.isoformat(): f"{day:%Y%m%d}_{mark}" for day in days}
+        out = rows.select(*info.columns, F.to_date(INGESTION_TS).alias(P_DATE),
+                          F.concat(F.date_format(INGESTION_TS, "yyyyMMdd"), F.lit(f"_{mark}")).alias(BATCH_ID))
+        out = out.repartition(P_DATE).sortWithinPartitions(P_DATE, BATCH_ID, INGESTION_TS)
+        out.write.insertInto(self.qualified(info.dataset, info.name), overwrite=True)
+        folder = f"{self.table_path(info.dataset, info.name)}/{DAYS}"
+        number = max((int(n.removesuffix(".json")) for n in self._children(folder) if n.endswith(".json")), default=0) + 1
+        self._write_text(f"{folder}/{mark}.new", json.dumps(self.compacted_days(info) | names))
+        (new, fs), (state, _) = self._fs(f"{folder}/{mark}.new"), self._fs(f"{folder}/{number:08d}.json")
+        if fs.exists(state) or not fs.rename(new, state):
+            raise RuntimeError(f"another job changed the days of {info.dataset}.{info.name} meanwhile")
+        self._empty_partitions(info)
+
+    def _empty_partitions(self, info: TableInfo) -> None:
+        """Overwrite the partitions that compacted days no longer use, also those that a stopped job left.
+
+        One job does it for all. A dynamic overwrite skips partitions without
+        rows, so each gets a row of nulls, and is taken off the catalog.
+        """
+        self._dynamic()
+        name = self.qualified(info.dataset, info.name)
+        self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        unused = self.spark.table(name).where(~self._in_use(info) & F.col(INGESTION_TS).isNotNull()).select(P_DATE, BATCH_ID).distinct()
+        if not unused.isEmpty():
+            nulls = [F.lit(None).cast(t).alias(c) for c, t in zip(info.columns, info.types, strict=True)]
+            unused.select(*nulls, P_DATE, BATCH_ID).write.insertInto(name, overwrite=True)
+        self._unlist_superseded(info)
+
+    def _unlist_superseded(self, info: TableInfo) -> None:
+        """Take partitions that readers don't use off the catalog, for queries that name the table in SQL."""
+        days, name = self.compacted_days(info), self.qualified(info.dataset, info.name)
+        unused = []
+        for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect():
+            day, batch = (part.split("=", 1)[1] for part in row["partition"].split("/"))
+            if (batch != days[day]) if day in days else ("_" in batch):
+                unused.append(f"PARTITION ({P_DATE} = DATE'{day}', {BATCH_ID} = '{batch}')")
+        if unused:
+            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(unused)}")
+
     def clear_days(self, info: TableInfo, days: list[date]) -> None:
         """Remove every row of these ``p_date`` partitions; days without a partition are left alone."""
         name = self.qualified(info.dataset, info.name)
