@@ -1,8 +1,8 @@
 """Landing files: selection rules, schedule intervals and the CSV scan.
 
 Selection (which objects a source takes) is evaluated on the object
-inventory, one row per object, so it is a broadcast hash join on ``bucket``
-against the small per-source spec table plus string predicates:
+inventory, one row per object, by a join with the small per-source spec table
+on bucket and leading text, plus string predicates:
 
 * the name starts with the source's prefix as plain text, so ``sg/chat``
   also takes ``sg/chat_archive/...``;
@@ -66,10 +66,16 @@ def select_objects(objects: DataFrame, specs: DataFrame) -> DataFrame:
     """Every (source, object) pair the selection rule admits, ignoring time.
 
     ``specs`` is the per-source table of :func:`landfall.config.spec_frame`;
-    Spark broadcasts it as long as it is small.
+    Spark broadcasts it as long as it is small. Sources are looked up by the
+    leading text of an object's name, once for each prefix length that its
+    bucket has, so an object never meets the sources of other prefixes.
     """
     s = specs.withColumnRenamed("bucket", "_bucket")
-    joined = objects.join(s, objects["bucket"] == s["_bucket"], "inner").drop("_bucket")
+    lengths = s.groupBy("_bucket").agg(F.collect_set(F.length("prefix")).alias("_lengths"))
+    leading = objects.join(lengths, objects["bucket"] == lengths["_bucket"]).drop("_bucket").select(
+        *[F.col(c) for c in objects.columns], F.explode("_lengths").alias("_length"))
+    leading = leading.withColumn("_leading", F.left("object_name", "_length")).drop("_length")
+    joined = leading.join(s, (leading["bucket"] == s["_bucket"]) & (leading["_leading"] == s["prefix"])).drop("_bucket", "_leading")
     return joined.where(selects(F.col("object_name"), F.col("prefix"), F.col("csv_only")))
 
 
@@ -86,7 +92,9 @@ def in_interval(time_col: Column, start, end) -> Column:
 
 def manifest(spark: SparkSession, objects: DataFrame, spec: SourceSpec, start=None, end=None) -> DataFrame:
     """The batch manifest: objects one source selects, optionally in ``[start, end)``."""
-    sel = select_objects(objects, spec_frame(spark, [spec]))
+    source = spec_frame(spark, [spec]).withColumnRenamed("bucket", "_bucket")
+    sel = objects.join(source, objects["bucket"] == source["_bucket"]).drop("_bucket").where(
+        selects(F.col("object_name"), F.col("prefix"), F.col("csv_only")))
     if start is not None and end is not None:
         sel = sel.where(in_interval(F.col("updated_at"), start, end))
     return sel

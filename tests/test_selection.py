@@ -41,3 +41,17 @@ def test_adjacent_intervals_cover_each_object_once(spark):
     for r in out:
         assert r["interval_start"] <= r["updated_at"] < r["interval_start"] + dt.timedelta(minutes=10)
         assert r["interval_start"].minute % 10 == 0 and r["interval_start"].second == 0
+
+
+def test_prefixes_of_many_lengths(spark):
+    configure(spark)
+    prefixes = {"all": "", "p": "p", "folder": "p/chat", "deeper": "p/chat/2026", "same": "p/chat", "long": "p/chat/2026/a.csv.and.more", "q": "q/"}
+    specs = [parse_source(k, _doc(**{"extract.config.prefix": p})) for k, p in prefixes.items()]
+    names = ["p/chat/2026/a.csv", "p/chat_archive/a.csv", "p.csv", "q/ผ.csv", "P/chat/a.csv", ".csv", ""]
+    objs = spark.createDataFrame([(i, "b", n) for i, n in enumerate(names)] + [(99, None, "p/a.csv"), (98, "b", None)],
+                                 "object_id long, bucket string, object_name string")
+    found = select_objects(objs, spec_frame(spark, specs))
+    want = {(s.key, i) for s in specs if s.parsed for i, n in enumerate(names)
+            if n.startswith(s.prefix or "") and n.endswith(".csv") and not n.rsplit("/", 1)[-1].startswith((".", "_"))}
+    got = [(r.source_key, r.object_id) for r in found.collect()]
+    assert set(got) == want and len(got) == len(want) > 10
