@@ -248,6 +248,28 @@ class Warehouse:
         self._register(info)
         return created
 
+    def add_columns(self, info: TableInfo) -> None:
+        """Create the table, or give an existing one the columns of ``info`` that it lacks.
+
+        Rows that it has are null there; no data file is read or written. A
+        column that was dropped or has another type raises. Repeating it, as
+        after a stop midway, changes nothing.
+        """
+        meta_path = f"{self.table_path(info.dataset, info.name)}/{META}"
+        if self.exists(meta_path):
+            old = json.loads(self._read_text(meta_path))
+            new = dict(zip(info.columns, info.types, strict=True))
+            lost = [c for c, t in zip(old["columns"], old["types"], strict=True) if new.get(c) != t]
+            if lost:
+                raise ValueError(f"table {info.dataset}.{info.name} can't lose or change columns {lost}")
+            if list(old["columns"]) != list(info.columns):
+                self._write_text(meta_path, json.dumps(old | {"columns": list(info.columns), "types": list(info.types)}))
+            name = self.qualified(info.dataset, info.name)
+            self.ensure_dataset(info.dataset)
+            if self.spark.catalog.tableExists(name) and self.spark.table(name).columns[:len(info.columns)] != list(info.columns):
+                self.spark.sql(f"DROP TABLE {name}")  # only its name: the files of an external table stay
+        self.ensure_table(info)
+
     def _register(self, info: TableInfo) -> None:
         name = self.qualified(info.dataset, info.name)
         path = self.table_path(info.dataset, info.name)
