@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from landfall.config import parse_source
-from landfall.plans.ingest import BatchRejected, backfill_append, ingest_append, replay_append, target_info
+from landfall.plans.ingest import BatchRejected, backfill_append, ingest_append, replay_append, scan_lines, target_info
 from landfall.session import configure
 from landfall.sinks import TableInfo, Warehouse
 from tests.test_functions import _doc
@@ -32,6 +32,25 @@ def test_files_in_hidden_folders_load_once(spark, tmp_path):
     assert sorted(r.id for r in warehouse.read(target_info(source)).collect()) == sorted(names[:-1])
 
 
+def test_one_task_reads_many_small_files(spark, tmp_path):
+    configure(spark)
+    root, source = str(tmp_path / "landing"), parse_source("s", _doc())
+    files = [write(root, f"p/chat/{i}.csv", line(str(i)), T0) for i in range(300)]
+    lines = scan_lines(spark, root, source, inventory(spark, files), objects=False)
+    assert lines.count() == 300
+    assert lines.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
+
+
+def test_prefixes_with_characters_that_paths_encode(spark, tmp_path):
+    configure(spark)
+    root, doc = str(tmp_path / "landing + 100% é"), json.loads(_doc())
+    doc["extract"]["config"]["prefix"] = "p/c+h a%20t é/x y"
+    source = parse_source("s", json.dumps(doc))
+    names = ("p/c+h a%20t é/x y+z.csv", "p/c+h a%20t é/x y/1 %2B.csv", "p/c+h a%20t é/x+y.csv", "p/c+h a%20t é/x%20y.csv")
+    files = [write(root, name, line("1"), T0) for name in names]
+    assert sorted(r.object_name for r in scan_lines(spark, root, source, inventory(spark, files)).collect()) == sorted(names[:2])
+
+
 def test_fields_have_their_declared_types(spark, tmp_path):
     configure(spark)
     doc = json.loads(_doc())
