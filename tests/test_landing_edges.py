@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from landfall.config import parse_source
-from landfall.plans.ingest import BatchRejected, backfill_append, ingest_append, replay_append, scan_lines, target_info
+from landfall.plans.ingest import BatchRejected, backfill_append, ingest_append, replay_append, scan_lines, stage_intervals, target_info
 from landfall.session import configure
 from landfall.sinks import TableInfo, Warehouse
 from tests.test_functions import _doc
@@ -51,6 +51,16 @@ def test_prefixes_with_characters_that_paths_encode(spark, tmp_path):
     assert sorted(r.object_name for r in scan_lines(spark, root, source, inventory(spark, files)).collect()) == sorted(names[:2])
 
 
+def test_a_staged_batch_is_one_file_though_many_tasks_read_its_lines(spark, tmp_path):
+    configure(spark)
+    rows = [(["1", "u", "text", "2026-02-23T09:00:00Z"], T0 + dt.timedelta(minutes=10 * (i % 3))) for i in range(60)]
+    lines = spark.createDataFrame(rows, "fields array<string>, ingestion_ts timestamp").repartition(6)
+    stage_intervals(lines, parse_source("s", _doc()), str(tmp_path / "staged"))
+    batches = sorted((tmp_path / "staged").glob("batch_id=*"))
+    assert [len(list(b.glob("part-*"))) for b in batches] == [1, 1, 1]
+    assert spark.read.parquet(str(tmp_path / "staged")).count() == 60
+
+
 def test_fields_have_their_declared_types(spark, tmp_path):
     configure(spark)
     doc = json.loads(_doc())
