@@ -11,6 +11,8 @@ from landfall.config import parse_source
 from landfall.plans.ingest import BatchRejected, backfill_append, ingest_append, replay_append, scan_lines, stage_intervals, target_info
 from landfall.session import configure
 from landfall.sinks import TableInfo, Warehouse
+from landfall.sources import landing
+from landfall.sources.landing import manifest, object_folders
 from tests.test_functions import _doc
 from tests.test_ingest_files import T0, inventory, write
 
@@ -32,6 +34,21 @@ def test_files_in_hidden_folders_load_once(spark, tmp_path):
     assert sorted(r.id for r in warehouse.read(target_info(source)).collect()) == sorted(names[:-1])
 
 
+def test_only_folders_with_the_objects_of_an_interval_are_listed(spark, tmp_path, monkeypatch):
+    configure(spark)
+    root, source = str(tmp_path / "landing"), parse_source("s", _doc())
+    files = [write(root, f"p/chat/{day}/{name}", line(f"{day}{name}"), T0 + dt.timedelta(days=day))
+             for day in range(3) for name in ("a.csv", "again/b.csv", "_late/c.csv")]
+    objects = manifest(spark, inventory(spark, files), source, T0 + dt.timedelta(days=1), T0 + dt.timedelta(days=3))
+    assert object_folders(spark, root, objects, source) == ["p/chat/1/", "p/chat/1/_late/", "p/chat/2/", "p/chat/2/_late/"]
+    gone = objects.withColumn("object_name", F.concat(F.lit("p/chat/gone/"), "object_name"))
+    assert object_folders(spark, root, gone.union(objects.where("object_name like 'p/chat/1/%.csv'")), source) == ["p/chat/1/", "p/chat/1/_late/"]
+    monkeypatch.setattr(landing, "MOST_FOLDERS", 2)
+    assert set(object_folders(spark, root, objects, source)) == {"p/", "p/chat/1/_late/", "p/chat/2/_late/"}
+    ids = [r.fields[0] for r in scan_lines(spark, root, source, inventory(spark, files), objects=False).collect()]
+    assert sorted(ids) == sorted(f"{day}{name}" for day in range(3) for name in ("a.csv", "again/b.csv", "_late/c.csv"))
+
+
 def test_one_task_reads_many_small_files(spark, tmp_path):
     configure(spark)
     root, source = str(tmp_path / "landing"), parse_source("s", _doc())
