@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import re
 import time
 
 import pytest
@@ -12,7 +13,7 @@ from landfall.plans.ingest import BatchRejected, backfill_append, ingest_append,
 from landfall.session import configure
 from landfall.sinks import TableInfo, Warehouse
 from landfall.sources import landing
-from landfall.sources.landing import manifest, object_folders
+from landfall.sources.landing import manifest, object_folders, scan_csv
 from tests.test_functions import _doc
 from tests.test_ingest_files import T0, inventory, write
 
@@ -134,3 +135,15 @@ def test_replays_do_not_depend_on_local_time(spark, tmp_path, far_from_utc):
     backfill_append(spark, source, root, objects, warehouse, starts[0], starts[-1] + STEP)
     stamps = table(target_info(source)).select("id", F.unix_micros("ingestion_ts").alias("at")).collect()
     assert {(r.id, r.at) for r in stamps} == {(str(i), int(starts[i].timestamp()) * 1_000_000) for i in (0, 2)}
+
+
+def test_names_are_not_cut_out_of_the_path_for_each_line(spark, tmp_path, capsys):
+    configure(spark)
+    root, source = str(tmp_path / "landing"), parse_source("s", _doc())
+    # The second object's name holds the path of the folder and the prefix again, but doesn't start with the prefix.
+    names = ("p/chat/a.csv", f"q{root}/b/p/chat/b.csv", "p/other.csv", "p/chat/_c.csv", "p/chat/d.txt", "p/chat.csv")
+    files = [write(root, name, line(name), T0) for name in names]
+    lines = scan_csv(spark, root, source, line_numbers=False, folders=[""])
+    assert len(files) == 6 and sorted(r.object_name for r in lines.collect()) == ["p/chat.csv", "p/chat/a.csv"]
+    lines.select("fields").explain()
+    assert "substr(" not in capsys.readouterr().out
