@@ -147,3 +147,13 @@ def test_names_are_not_cut_out_of_the_path_for_each_line(spark, tmp_path, capsys
     assert len(files) == 6 and sorted(r.object_name for r in lines.collect()) == ["p/chat.csv", "p/chat/a.csv"]
     lines.select("fields").explain()
     assert "substr(" not in capsys.readouterr().out
+
+
+def test_a_backfill_keeps_only_what_it_loads(spark, tmp_path, monkeypatch, capsys):
+    configure(spark)
+    root, source = str(tmp_path / "landing"), parse_source("s", _doc())
+    files = [write(root, f"p/chat/{i}.csv", line(i), T0 + i * STEP) for i in range(3)]
+    monkeypatch.setattr(Warehouse, "write_batches", lambda warehouse, info, rows: rows.explain())
+    backfill_append(spark, source, root, inventory(spark, files), Warehouse(spark, str(tmp_path / "tables"), catalog_prefix="kept_"), T0, T0 + 3 * STEP)
+    kept = re.findall(r"InMemoryRelation \[([^\]]*fields#[^\]]*)\]", capsys.readouterr().out)
+    assert kept and all(re.sub(r"#\d+", "", k) == "fields, valid, ingestion_ts" for k in kept)
